@@ -30,7 +30,7 @@ def is_integer_text(item: Column | str) -> Column:
 
 def is_date_text(item: Column | str) -> Column:
     t = _col(item)
-    return t.rlike("^[0-9]{8}$") & F.try_to_date(t, F.lit("yyyyMMdd")).isNotNull()
+    return t.rlike("^[0-9]{8}$") & F.try_to_date(t, "yyyyMMdd").isNotNull()
 
 
 def fail_unless(df: DataFrame, ok: Column, message: Column | str) -> DataFrame:

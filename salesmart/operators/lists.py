@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 from salesmart.functions.text import LIST_SEP, split_list
 
 
+def spread(df: DataFrame, key: str = "record_no", partitions: int | None = None) -> DataFrame:
+    """Hash-partition few, wide records over the cluster before exploding them.
+
+    Packed records are few and long (thousands of items each), so a small
+    input file would otherwise be exploded by one task. When the input already
+    has at least as many splits as the shuffle parallelism, nothing is added.
+    """
+    spark = df.sparkSession
+    target = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def zipped_length(cols: Sequence[str], sep: str = LIST_SEP) -> Column:
     """Number of positions the lists in ``cols`` zip to: the shortest list's length."""
     sizes = [F.size(split_list(c, sep)) for c in cols]
