@@ -1,0 +1,60 @@
+"""Exactly-once output for ``foreachBatch`` sinks.
+
+Structured Streaming replays a micro-batch after a failure with the same batch
+id and the same input. Each attempt writes its output to fresh folders and then
+appends a commit entry naming them; a reader keeps one committed attempt per
+batch id. A replayed batch therefore never doubles rows, and an attempt that
+stopped before committing is never read. Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("part", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+class BatchCommitLog:
+    """Per-batch output parts under ``root``, committed one attempt at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def commit(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
+        attempt = uuid.uuid4().hex
+        rows = []
+        for part, df in parts.items():
+            path = f"{self.root}/{part}/batch={batch_id}/{attempt}"
+            df.write.mode("errorifexists").parquet(path)
+            rows.append((part, path, attempt))
+        entry = self.spark.createDataFrame(rows, "part string, path string, attempt string")
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/batch_id={batch_id}/{attempt}")
+
+    def committed_paths(self, part: str) -> list[str]:
+        """One committed folder per batch id for ``part`` (the list has one entry per batch)."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        chosen = log.filter(F.col("part") == part).groupBy("batch_id").agg(F.max_by("path", "attempt").alias("path"))
+        return [r["path"] for r in chosen.collect()]
+
+    def read(self, part: str, schema: T.StructType) -> DataFrame:
+        paths = self.committed_paths(part)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
