@@ -49,19 +49,35 @@ def assign_dense_ids(
     id_col: str = "seq",
     start: int = 1,
     num_partitions: int | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... following ``order``; ties are broken arbitrarily.
 
     Give a total order (end it with a unique key) when the ids must not depend
-    on partitioning.
+    on partitioning. With ``within`` (a column with few distinct values that
+    ``order`` starts with), numbering restarts at ``start`` for each of its
+    values, so several small key sets are numbered in one pass; the offset
+    table then has one row per (partition, value).
     """
+    if within is not None:
+        first = order[0]
+        assert (first if isinstance(first, str) else None) == within, "order must start with the within column"
     tagged = _tagged(df, order, num_partitions)
-    sizes = tagged.groupBy(_part().alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    groups = [within] if within else []
+    local = F.col(_TAG).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    sizes = tagged.groupBy(_part().alias("_part"), *groups).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(local).alias("_first")
+    )
+    running = Window.partitionBy(*groups).orderBy("_part") if groups else Window.orderBy("_part")
     offsets = sizes.select(
-        "_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset")
+        F.col("_part").alias("_offset_part"),
+        *[F.col(g).alias(f"_offset_{g}") for g in groups],
+        (F.sum("_rows").over(running) - F.col("_rows") - F.col("_first")).alias("_offset"),
     )
-    local = F.col(_TAG).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    joined = tagged.join(F.broadcast(offsets), _part() == F.col("_part"))
+    cond = _part() == F.col("_offset_part")
+    for g in groups:
+        cond = cond & (F.col(g) == F.col(f"_offset_{g}"))
+    joined = tagged.join(F.broadcast(offsets), cond)
     return joined.select(*df.columns, (F.col("_offset") + local + F.lit(start)).cast("bigint").alias(id_col))
 
 

@@ -44,87 +44,144 @@ TABLE_NAMES = ("Region", "Country", "Customer", "ProductCategory", "Product", "O
 
 # ---------------------------------------------------------------- dimensions
 
+def _key_rows(tag: str, df: DataFrame, k1, k2=None, k3=None, a=None, b=None, c=None) -> DataFrame:
+    def col(x, kind="string"):
+        return F.lit(None).cast(kind) if x is None else (F.col(x) if isinstance(x, str) else x).cast(kind)
 
-def dim_region(records: DataFrame) -> DataFrame:
-    """RegionID, Region: distinct region values numbered by name."""
-    regions = records.select(F.col("region").alias("Region")).distinct()
-    return assign_dense_ids(regions, ["Region"], "RegionID").select("RegionID", "Region")
-
-
-def dim_country(records: DataFrame, regions: DataFrame | None = None) -> DataFrame:
-    """CountryID, Country, RegionID: distinct countries numbered by name, under their first record's region."""
-    regions = regions if regions is not None else dim_region(records)
-    firsts = first_seen(records, ["country"], [ORDER], ["region"])
-    placed = resolve_keys(firsts, regions, "region", "Region", "RegionID", "region")
-    numbered = assign_dense_ids(placed.withColumnRenamed("country", "Country"), ["Country"], "CountryID")
-    return numbered.select("CountryID", "Country", "RegionID")
+    return df.select(
+        F.lit(tag).alias("tag"), col(k1).alias("k1"), col(k2).alias("k2"), col(k3, "bigint").alias("k3"),
+        col(a).alias("a"), col(b).alias("b"), col(c).alias("c"),
+    )
 
 
-def _customers(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """Customer rows with the record they come from (record_no, name) kept for the fact table."""
-    named = fail_unless(
+def _named_records(records: DataFrame) -> DataFrame:
+    return fail_unless(
         records.select(ORDER, "name", "address", "city", "country"),
         F.instr("name", " ") > 0,
         F.concat(F.lit("customer name without a space: "), F.col("name")),
     )
-    split = named.select(
-        ORDER,
-        "name",
-        first_name_of("name").alias("FirstName"),
-        last_name_of("name").alias("LastName"),
-        F.col("address").alias("Address"),
-        F.col("city").alias("City"),
-        "country",
-    )
-    located = resolve_keys(split, countries, "country", "Country", "CountryID", "country")
-    return assign_dense_ids(located, ["FirstName", "LastName", ORDER], "CustomerID")
 
 
-def dim_customer(records: DataFrame, countries: DataFrame | None = None) -> DataFrame:
-    """CustomerID, FirstName, LastName, Address, City, CountryID: one customer per record."""
-    countries = countries if countries is not None else dim_country(records)
-    return _customers(records, countries).select(
-        "CustomerID", "FirstName", "LastName", "Address", "City", "CountryID"
+def first_product_items(records: DataFrame) -> DataFrame:
+    """product_name, product_category, product_unit_price (text), record_no, pos of each name's first item."""
+    items = zip_explode(spread(records), ["product_name", "product_category", "product_unit_price"], keep=[ORDER])
+    return first_seen(
+        items, ["product_name"], [ORDER, "pos"], ["product_category", "product_unit_price", ORDER, "pos"]
     )
 
 
-def dim_product_category(records: DataFrame) -> DataFrame:
-    """ProductCategoryID, ProductCategory, ProductCategoryDescription, numbered by category name."""
+def _first_descriptions(records: DataFrame) -> DataFrame:
     items = zip_explode(spread(records), ["product_category", "product_category_description"], keep=[ORDER])
-    firsts = first_seen(items, ["product_category"], [ORDER, "pos"], ["product_category_description"])
-    named = firsts.select(
-        F.col("product_category").alias("ProductCategory"),
-        F.col("product_category_description").alias("ProductCategoryDescription"),
-    )
-    numbered = assign_dense_ids(named, ["ProductCategory"], "ProductCategoryID")
-    return numbered.select("ProductCategoryID", "ProductCategory", "ProductCategoryDescription")
+    return first_seen(items, ["product_category"], [ORDER, "pos"], ["product_category_description"])
 
 
-def first_product_items(records: DataFrame) -> DataFrame:
-    """product_name, product_category, product_unit_price (text), record_no, pos of each name's first item."""
-    items = zip_explode(spread(records), ["product_name", "product_category", "product_unit_price"], keep=[ORDER])
-    return first_seen(
-        items, ["product_name"], [ORDER, "pos"], ["product_category", "product_unit_price", ORDER, "pos"]
+def dimension_ids(records: DataFrame, tables: set[str]) -> DataFrame:
+    """The natural keys of the requested dimension tables, numbered 1..N per table in one pass.
+
+    Rows: tag (table name), k1, k2, k3 (the sort key), a, b, c (the values the
+    table keeps) and id. Region: k1 = region. Country: k1 = country, a = the
+    region of its first record. Customer: k1, k2, k3 = first name, last name,
+    record_no; a, b, c = address, city, country. ProductCategory: k1 =
+    category, a = first description. Product: k1 = name, a = first category,
+    b = first price text. All key sets share one range partitioning and one
+    checkpoint, instead of one each.
+    """
+    parts = []
+    if "Region" in tables:
+        parts.append(_key_rows("Region", records.select("region").distinct(), "region"))
+    if "Country" in tables:
+        parts.append(_key_rows("Country", first_seen(records, ["country"], [ORDER], ["region"]), "country", a="region"))
+    if "Customer" in tables:
+        named = _named_records(records)
+        parts.append(_key_rows("Customer", named, first_name_of("name"), last_name_of("name"), ORDER,
+                               "address", "city", "country"))
+    if "ProductCategory" in tables:
+        parts.append(_key_rows("ProductCategory", _first_descriptions(records), "product_category",
+                               a="product_category_description"))
+    if "Product" in tables:
+        parts.append(_key_rows("Product", first_product_items(records), "product_name",
+                               a="product_category", b="product_unit_price"))
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    return assign_dense_ids(keys, ["tag", "k1", "k2", "k3"], "id", within="tag")
+
+
+def _of(ids: DataFrame, tag: str) -> DataFrame:
+    return ids.filter(F.col("tag") == tag)
+
+
+def _region(ids: DataFrame) -> DataFrame:
+    return _of(ids, "Region").select(F.col("id").alias("RegionID"), F.col("k1").alias("Region"))
+
+
+def _country(ids: DataFrame, regions: DataFrame) -> DataFrame:
+    raw = _of(ids, "Country").select(F.col("id").alias("CountryID"), F.col("k1").alias("Country"),
+                                     F.col("a").alias("region"))
+    return resolve_keys(raw, regions, "region", "Region", "RegionID", "region").select("CountryID", "Country", "RegionID")
+
+
+def _customer_rows(ids: DataFrame, countries: DataFrame) -> DataFrame:
+    raw = _of(ids, "Customer").select(
+        F.col("id").alias("CustomerID"), F.col("k1").alias("FirstName"), F.col("k2").alias("LastName"),
+        F.col("a").alias("Address"), F.col("b").alias("City"), F.col("c").alias("country"),
+        F.col("k3").alias(ORDER), full_name("k1", "k2").alias("name"),
     )
+    return resolve_keys(raw, countries, "country", "Country", "CountryID", "country")
 
 
-def dim_product(records: DataFrame, categories: DataFrame | None = None) -> DataFrame:
-    """ProductID, ProductName, ProductUnitPrice, ProductCategoryID: each name's first price and category."""
-    categories = categories if categories is not None else dim_product_category(records)
-    firsts = fail_unless(
-        first_product_items(records),
-        is_decimal_text("product_unit_price"),
-        F.concat(F.lit("unreadable price for product "), F.col("product_name"), F.lit(": "),
-                 F.coalesce(F.col("product_unit_price"), F.lit("NULL"))),
+def _category(ids: DataFrame) -> DataFrame:
+    return _of(ids, "ProductCategory").select(
+        F.col("id").alias("ProductCategoryID"), F.col("k1").alias("ProductCategory"),
+        F.col("a").alias("ProductCategoryDescription"),
     )
-    typed = firsts.select(
-        F.col("product_name").alias("ProductName"),
-        F.col("product_unit_price").cast("double").alias("ProductUnitPrice"),
-        "product_category",
+
+
+def _product(ids: DataFrame, categories: DataFrame) -> DataFrame:
+    raw = fail_unless(
+        _of(ids, "Product"),
+        is_decimal_text("b"),
+        F.concat(F.lit("unreadable price for product "), F.col("k1"), F.lit(": "), F.coalesce(F.col("b"), F.lit("NULL"))),
+    ).select(
+        F.col("id").alias("ProductID"), F.col("k1").alias("ProductName"),
+        F.col("b").cast("double").alias("ProductUnitPrice"), F.col("a").alias("product_category"),
     )
-    linked = resolve_keys(typed, categories, "product_category", "ProductCategory", "ProductCategoryID", "category")
-    numbered = assign_dense_ids(linked, ["ProductName"], "ProductID")
-    return numbered.select("ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID")
+    linked = resolve_keys(raw, categories, "product_category", "ProductCategory", "ProductCategoryID", "category")
+    return linked.select("ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID")
+
+
+_CUSTOMER_COLUMNS = ["CustomerID", "FirstName", "LastName", "Address", "City", "CountryID"]
+
+
+def dim_region(records: DataFrame) -> DataFrame:
+    """RegionID, Region: distinct region values numbered by name."""
+    return _region(dimension_ids(records, {"Region"}))
+
+
+def dim_country(records: DataFrame) -> DataFrame:
+    """CountryID, Country, RegionID: distinct countries numbered by name, under their first record's region."""
+    ids = dimension_ids(records, {"Region", "Country"})
+    return _country(ids, _region(ids))
+
+
+def dim_customer(records: DataFrame) -> DataFrame:
+    """CustomerID, FirstName, LastName, Address, City, CountryID: one customer per record.
+
+    Numbered by first name, last name (code-point order), then record order.
+    """
+    ids = dimension_ids(records, {"Region", "Country", "Customer"})
+    return _customer_rows(ids, _country(ids, _region(ids))).select(*_CUSTOMER_COLUMNS)
+
+
+def dim_product_category(records: DataFrame) -> DataFrame:
+    """ProductCategoryID, ProductCategory, ProductCategoryDescription, numbered by category name."""
+    return _category(dimension_ids(records, {"ProductCategory"}))
+
+
+def dim_product(records: DataFrame) -> DataFrame:
+    """ProductID, ProductName, ProductUnitPrice, ProductCategoryID: each name's first price and category."""
+    ids = dimension_ids(records, {"ProductCategory", "Product"})
+    return _product(ids, _category(ids))
 
 
 def fact_order_detail(records: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
@@ -136,9 +193,10 @@ def fact_order_detail(records: DataFrame, customers: DataFrame | None = None, pr
     running sum of item counts over the kept records, so only one row per
     customer is sorted, never the items.
     """
-    if customers is None:
-        customers = _customers(records, dim_country(records))
-    products = products if products is not None else dim_product(records)
+    if customers is None or products is None:
+        ids = dimension_ids(records, {"Region", "Country", "Customer", "ProductCategory", "Product"})
+        customers = _customer_rows(ids, _country(ids, _region(ids)))
+        products = _product(ids, _category(ids))
     line_lists = ["product_name", "quantity_orderded", "order_date"]
     kept = customers.groupBy("name").agg(
         F.max("CustomerID").alias("CustomerID"), F.max_by(ORDER, "CustomerID").alias(ORDER)
@@ -243,15 +301,17 @@ class NormalizedTables:
 def build_tables(records: DataFrame) -> NormalizedTables:
     """Build the six tables in dependency order, each reusing the ids of those before it.
 
-    Every dense-id step checkpoints its table, so later tables and callers read
-    the built tables instead of recomputing them.
+    The five dimension key sets are numbered in one checkpointed pass and the
+    order lines in a second, so later tables and callers read the built keys
+    instead of recomputing them.
     """
-    region = dim_region(records)
-    country = dim_country(records, region)
-    customers = _customers(records, country)
-    customer = customers.select("CustomerID", "FirstName", "LastName", "Address", "City", "CountryID")
-    category = dim_product_category(records)
-    product = dim_product(records, category)
+    ids = dimension_ids(records, {"Region", "Country", "Customer", "ProductCategory", "Product"})
+    region = _region(ids)
+    country = _country(ids, region)
+    customers = _customer_rows(ids, country)
+    customer = customers.select(*_CUSTOMER_COLUMNS)
+    category = _category(ids)
+    product = _product(ids, category)
     detail = fact_order_detail(records, customers, product)
     return NormalizedTables(region, country, customer, category, product, detail)
 
