@@ -103,5 +103,5 @@ WITH a AS (SELECT CAST(CAST(p.product_unit_price AS DECIMAL(18,4)) * o.quantity_
            FROM order_detail o JOIN product_dim p ON p.product_id = o.product_id
            WHERE o.quantity_ordered IS NOT NULL),
     r AS (SELECT amount, row_number() OVER (ORDER BY amount) AS k, count(*) OVER () AS n FROM a),
-    q AS (SELECT unnest([0.5, 0.9, 0.99]) AS Quantile)
+    q AS (SELECT unnest([0.5, 0.9, 0.99]::DOUBLE[]) AS Quantile)
 SELECT q.Quantile, min(r.amount) AS Amount FROM q, r WHERE r.k >= ceil(q.Quantile * r.n - 1e-9) GROUP BY q.Quantile"""
