@@ -186,6 +186,14 @@ def lost_lines_of_repeated_names(spark, data_dir):
     return quality.lost_lines_of_repeated_names(_records(spark, data_dir))
 
 
+def repeated_flat_lines(spark, data_dir):
+    return quality.repeated_flat_lines(_flat(spark, data_dir))
+
+
+def country_spelling_variants(spark, data_dir):
+    return quality.country_spelling_variants(_flat(spark, data_dir))
+
+
 def reconcile_flat_and_normalized(spark, data_dir):
     return flatten.reconcile_flat_and_normalized(_records(spark, data_dir))
 

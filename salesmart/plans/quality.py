@@ -7,10 +7,10 @@ conflicting first-seen values, ragged lists and lines lost to repeated names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import full_name, split_list
+from salesmart.functions.text import full_name, split_list, strip_space
 from salesmart.operators.lists import spread, zip_explode, zipped_length
 from salesmart.tables import PACKED_LIST_COLUMNS, SNOWFLAKE_TABLES, Snowflake
 
@@ -148,3 +148,38 @@ def lost_lines_of_repeated_names(records: DataFrame) -> DataFrame:
         .filter(F.col("record_no") != F.col("KeptRecordNo"))
         .select("record_no", "name", "Lines", "KeptRecordNo")
     )
+
+
+def repeated_flat_lines(flat: DataFrame) -> DataFrame:
+    """Flat lines delivered more than once: the eleven columns and how many copies arrived.
+
+    Rows are compared on every column, nulls equal to nulls; the flat reports
+    count each copy, so this shows how much of a total repeated deliveries make.
+    """
+    columns = [F.col(c) for c in flat.columns]
+    return flat.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+
+
+def country_spelling_variants(flat: DataFrame) -> DataFrame:
+    """Country values of the flat lines that differ only in case or surrounding white space.
+
+    One row per spelling of a country whose upper-cased, stripped form is
+    spelled more than one way: country_key, country (as stored), lines, and
+    spellings (how many ways the key is spelled). The flat reports keep the
+    spellings apart; this shows where they split one country.
+    """
+    key = F.upper(strip_space(F.col("country")))
+    per_spelling = flat.groupBy(key.alias("country_key"), "country").agg(F.count(F.lit(1)).alias("lines"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("country_key"))
+    return per_spelling.withColumn("spellings", spellings).filter(F.col("spellings") > 1)
+
+
+REPEATED_FLAT_LINES_SQL = """
+SELECT customer_name, address, city, country, region, product_name, product_category,
+       product_category_description, product_unit_price, quantity_ordered, order_date, count(*) AS copies
+FROM flat_orders GROUP BY ALL HAVING count(*) > 1"""
+
+COUNTRY_SPELLING_VARIANTS_SQL = """
+WITH s AS (SELECT upper(trim(country)) AS country_key, country, count(*) AS lines FROM flat_orders GROUP BY 1, 2)
+SELECT country_key, country, lines, count(*) OVER (PARTITION BY country_key) AS spellings
+FROM s QUALIFY count(*) OVER (PARTITION BY country_key) > 1"""
