@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.checks import DECIMAL_PATTERN, INTEGER_PATTERN, is_date_text
 from salesmart.functions.text import split_fields, split_list, strip_quotes
-from salesmart.plans.normalize import build_tables, row_counts
+from salesmart.plans.normalize import TABLE_NAMES, NormalizedTables, build_tables
 from salesmart.plans.quality import check_constraints
 from salesmart.sources.export_files import as_packed_records, export_headers, scan_packed_tsv
 from salesmart.session import ensure_checkpointing
@@ -144,18 +144,21 @@ def load_snowflake_from_export(lines: DataFrame, store: TableStore) -> DataFrame
     """Load export files into the six tables, audit them, replace the stored set and report row counts.
 
     Short lines and bad records are written to the store's quarantine table.
-    The audit must find no violation before anything is replaced; the six
-    tables and the quarantine are then committed together, so readers see
-    either the previous load or this one, never a mix.
+    The tables are written to fresh folders first and audited from those
+    files; only when the audit finds no violation are the six tables and the
+    quarantine committed together, so readers see either the previous load or
+    this one, never a mix.
     """
-    ensure_checkpointing(lines.sparkSession)
+    spark = lines.sparkSession
+    ensure_checkpointing(spark)
     good, quarantine = split_export_records(lines)
-    tables = build_tables(good)
-    problems = check_constraints(tables.as_snowflake()).filter(F.col("violations") != 0).collect()
+    staged = store.stage({**build_tables(good).tables(), "Quarantine": quarantine})
+    written = NormalizedTables(*(spark.read.parquet(staged[name][0]) for name in TABLE_NAMES))
+    problems = check_constraints(written.as_snowflake()).filter(F.col("violations") != 0).collect()
     if problems:
         raise ValueError(f"built tables violate constraints: {[tuple(p) for p in problems]}")
-    store.write_all({**tables.tables(), "Quarantine": quarantine})
-    return row_counts({name: store.read(name) for name in tables.tables()})
+    counts = store.commit(staged)
+    return spark.createDataFrame([(name, counts[name]) for name in TABLE_NAMES], "table string, rows bigint")
 
 
 # Reference SQL (DuckDB dialect) over the export_lines view.

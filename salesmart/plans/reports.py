@@ -209,10 +209,9 @@ def monthly_sales_rank(sf: Snowflake) -> DataFrame:
     )
 
 
-def _known_customer_lines(sf: Snowflake) -> DataFrame:
-    return sf.order_detail.select("customer_id", "order_id", "order_date").join(
-        sf.customer_dim.select("customer_id"), "customer_id", "left_semi"
-    )
+def _known_customers(sf: Snowflake, counts: DataFrame) -> DataFrame:
+    """Keep the per-customer counts of customers that exist (a semi-join on the already reduced rows)."""
+    return counts.join(sf.customer_dim.select("customer_id"), "customer_id", "left_semi")
 
 
 def max_days_without_order(sf: Snowflake) -> DataFrame:
@@ -224,7 +223,9 @@ def max_days_without_order(sf: Snowflake) -> DataFrame:
     days give the gaps; a day with several lines gives a gap of 0. When gaps
     tie, the earliest pair is reported.
     """
-    days = _known_customer_lines(sf).groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    days = _known_customers(
+        sf, sf.order_detail.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    )
     w = Window.partitionBy("customer_id").orderBy("order_date")
     prev = F.lag("order_date").over(w)
     gaps = days.select(
@@ -338,10 +339,8 @@ def customer_order_gaps(sf: Snowflake, salt_buckets: int = 16) -> DataFrame:
     a customer or day holding a large share of the lines over many tasks.
     """
     salt = F.pmod(F.xxhash64("order_id"), F.lit(salt_buckets))
-    counts = (
-        _known_customer_lines(sf)
-        .groupBy("customer_id", "order_date", salt.alias("salt"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    counts = _known_customers(
+        sf, sf.order_detail.groupBy("customer_id", "order_date", salt.alias("salt")).agg(F.count(F.lit(1)).alias("n"))
     )
     w = Window.partitionBy("customer_id").orderBy("order_date", "salt")
     prev = F.lag("order_date").over(w)

@@ -42,28 +42,22 @@ class TableStore:
     def _manifest_dir(self) -> str:
         return f"{self.root}/_manifest"
 
-    def manifest(self) -> dict[str, tuple[str, int]]:
-        """Table name -> (folder, rows) of the latest committed manifest; empty when none exists."""
+    def _entries(self) -> tuple[int, dict[str, tuple[str, int]]]:
+        """(latest version, table -> (folder, rows)); (0, {}) when nothing was committed yet."""
         try:
-            entries = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest_dir)
-            latest = entries.agg(F.max("v")).first()[0]
+            rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest_dir).collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return {}
+                return 0, {}
             raise
-        if latest is None:
-            return {}
-        rows = entries.filter(F.col("v") == latest).collect()
-        return {r["table"]: (r["path"], r["rows"]) for r in rows}
+        if not rows:
+            return 0, {}
+        latest = max(r["v"] for r in rows)
+        return latest, {r["table"]: (r["path"], r["rows"]) for r in rows if r["v"] == latest}
 
-    def _version(self) -> int:
-        try:
-            latest = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest_dir).agg(F.max("v")).first()[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0
-            raise
-        return latest or 0
+    def manifest(self) -> dict[str, tuple[str, int]]:
+        """Table name -> (folder, rows) of the latest committed manifest; empty when none exists."""
+        return self._entries()[1]
 
     def has(self, *names: str) -> bool:
         """True when the latest commit holds every one of ``names``."""
@@ -76,22 +70,34 @@ class TableStore:
             raise KeyError(f"table {name} has never been committed under {self.root}")
         return self.spark.read.parquet(current[name][0])
 
-    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
-        """Write every table to a fresh folder, then commit them in one manifest version.
+    def stage(self, tables: dict[str, DataFrame]) -> dict[str, tuple[str, int]]:
+        """Write every table to a fresh folder without committing it; returns name -> (folder, rows).
 
-        Tables not named keep their previous folders. Returns rows written per table.
+        Staged folders can be read (for an audit) before ``commit`` makes them current.
         """
-        written: dict[str, tuple[str, int]] = {}
+        staged: dict[str, tuple[str, int]] = {}
         for name, df in tables.items():
             path = f"{self.root}/{name}/{uuid.uuid4().hex}"
             df.write.mode("errorifexists").parquet(path)
-            written[name] = (path, self.spark.read.parquet(path).count())
-        entries = {**self.manifest(), **written}
-        version = max(self._version() + 1, int(time.time() * 1000))
+            staged[name] = (path, self.spark.read.parquet(path).count())
+        return staged
+
+    def commit(self, staged: dict[str, tuple[str, int]]) -> dict[str, int]:
+        """Make staged folders current in one new manifest version; other tables keep theirs."""
+        latest, current = self._entries()
+        entries = {**current, **staged}
+        version = max(latest + 1, int(time.time() * 1000))
         rows = [(name, path, n) for name, (path, n) in sorted(entries.items())]
         manifest = self.spark.createDataFrame(rows, "table string, path string, rows bigint")
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir}/v={version}")
-        return {name: n for name, (_, n) in written.items()}
+        return {name: n for name, (_, n) in staged.items()}
+
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write every table to a fresh folder, then commit them in one manifest version.
+
+        Tables not named keep their previous folders. Returns rows written per table.
+        """
+        return self.commit(self.stage(tables))
 
     def write(self, name: str, df: DataFrame) -> int:
         return self.write_all({name: df})[name]
