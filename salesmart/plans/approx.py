@@ -36,7 +36,6 @@ def approx_distinct_customers_by_month(order_detail: DataFrame) -> DataFrame:
     return (
         order_detail.groupBy(year_of("order_date").alias("Year"), month_of("order_date").alias("Month"))
         .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("Customers"))
-        .orderBy("Year", "Month")
     )
 
 

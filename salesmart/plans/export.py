@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.frames import literal_frame
 from salesmart.functions.checks import DECIMAL_PATTERN, INTEGER_PATTERN, is_date_text
 from salesmart.functions.text import split_fields, split_list, strip_quotes
 from salesmart.plans.normalize import TABLE_NAMES, NormalizedTables, build_tables
@@ -158,7 +159,7 @@ def load_snowflake_from_export(lines: DataFrame, store: TableStore) -> DataFrame
     if problems:
         raise ValueError(f"built tables violate constraints: {[tuple(p) for p in problems]}")
     counts = store.commit(staged)
-    return spark.createDataFrame([(name, counts[name]) for name in TABLE_NAMES], "table string, rows bigint")
+    return literal_frame(spark, [(name, counts[name]) for name in TABLE_NAMES], "table string, rows bigint")
 
 
 # Reference SQL (DuckDB dialect) over the export_lines view.

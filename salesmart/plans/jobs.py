@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.frames import literal_frame
 from salesmart.functions.text import full_name
 from salesmart.plans import reports
 from salesmart.plans.flatten import flatten_orders
@@ -31,22 +32,23 @@ NIGHTLY_REPORTS = (
 
 def _counts(spark: SparkSession, counts: dict[str, int], key: str) -> DataFrame:
     rows = [(name, int(n)) for name, n in counts.items()]
-    return spark.createDataFrame(rows, f"{key} string, rows bigint")
+    return literal_frame(spark, rows, f"{key} string, rows bigint")
 
 
 def nightly_reports(sf: Snowflake, store: TableStore, customer_name: str) -> DataFrame:
     """Run the eleven reports, replace each stored result as a whole, and return report, rows.
 
-    Each report is committed on its own once it is fully written; a report that
-    fails stops the job and leaves its previous result in force.
+    The reports are written concurrently to fresh folders and committed
+    together once all are written; a report that fails stops the job and every
+    previous result stays in force.
     """
     spark = sf.order_detail.sparkSession
     named = {"customer_order_lines", "customer_total"}
-    written = {}
+    results = {}
     for name in NIGHTLY_REPORTS:
         fn = getattr(reports, name)
-        df = fn(sf, customer_name) if name in named else fn(sf)
-        written[name] = store.write(name, df)
+        results[name] = fn(sf, customer_name) if name in named else fn(sf)
+    written = store.write_all(results)
     return _counts(spark, written, "report")
 
 

@@ -182,11 +182,7 @@ def top_country_per_region(sf: Snowflake) -> DataFrame:
 
 def customer_quarterly_sales(sf: Snowflake) -> DataFrame:
     """Each customer's total per calendar year and quarter, rounded to whole units."""
-    return (
-        customer_quarter_sums(sf)
-        .orderBy("Year", "Quarter", "CustomerID")
-        .select("Quarter", "Year", "CustomerID", rounded("S", 0).alias("Total"))
-    )
+    return customer_quarter_sums(sf).select("Quarter", "Year", "CustomerID", rounded("S", 0).alias("Total"))
 
 
 def top_customers_per_quarter(sf: Snowflake, k: int = 5) -> DataFrame:
@@ -295,7 +291,7 @@ def top_products_by_revenue(sf: Snowflake, k: int = 10) -> DataFrame:
     products = sf.product_dim.select("product_id", "product_name", "product_unit_price")
     sums = per_product.join(products, "product_id").withColumn("S", line_amount("product_unit_price", "qty"))
     top = top_ranked(sums, [], "S", "ProductRank", k)
-    return top.orderBy("ProductRank", "product_id").select(
+    return top.select(
         F.col("product_id").alias("ProductID"),
         F.col("product_name").alias("ProductName"),
         rounded("S", 2).alias("Total"),
@@ -309,7 +305,6 @@ def monthly_sales_by_year(sf: Snowflake) -> DataFrame:
     return (
         lines.groupBy(year_of("order_date").alias("Year"), month_of("order_date").alias("Month"))
         .agg(F.count(F.lit(1)).alias("Lines"), F.sum("amount").alias("S"))
-        .orderBy("Year", "Month")
         .select("Year", "Month", "Lines", rounded("S", 2).alias("Total"))
     )
 
@@ -325,7 +320,6 @@ def yearly_sales_by_region(sf: Snowflake) -> DataFrame:
         per_customer_year.join(customer_places(sf), "customer_id")
         .groupBy("region", "Year")
         .agg(F.sum("S").alias("S"))
-        .orderBy("region", "Year")
         .select(F.col("region").alias("Region"), "Year", rounded("S", 2).alias("Total"))
     )
 
@@ -375,7 +369,7 @@ def country_share_of_region(sf: Snowflake) -> DataFrame:
         F.col("country").alias("Country"),
         rounded("S", 2).alias("CountryTotal"),
         F.when(region_total != 0, F.col("S").cast("double") / region_total.cast("double")).alias("Share"),
-    ).orderBy("Region", F.col("Share").desc_nulls_last(), "Country")
+    )
 
 
 def top_customers_per_country(sf: Snowflake, k: int = 3) -> DataFrame:
@@ -384,7 +378,7 @@ def top_customers_per_country(sf: Snowflake, k: int = 3) -> DataFrame:
     countries = sf.country_dim.select("country_id", "country")
     sums = customer_sums(sf).join(people, "customer_id").join(countries, "country_id")
     top = top_ranked(sums, ["country"], "S", "CustomerRank", k)
-    return top.orderBy("country", "CustomerRank", "customer_id").select(
+    return top.select(
         F.col("country").alias("Country"),
         F.col("customer_id").alias("CustomerID"),
         "Name",

@@ -16,11 +16,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.frames import literal_frame
+
 _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType()),
@@ -70,17 +73,23 @@ class TableStore:
             raise KeyError(f"table {name} has never been committed under {self.root}")
         return self.spark.read.parquet(current[name][0])
 
-    def stage(self, tables: dict[str, DataFrame]) -> dict[str, tuple[str, int]]:
+    def _write_one(self, name: str, df: DataFrame) -> tuple[str, int]:
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path, self.spark.read.parquet(path).count()
+
+    def stage(self, tables: dict[str, DataFrame], parallel: int = 8) -> dict[str, tuple[str, int]]:
         """Write every table to a fresh folder without committing it; returns name -> (folder, rows).
 
-        Staged folders can be read (for an audit) before ``commit`` makes them current.
+        The tables are written as concurrent Spark jobs (up to ``parallel`` at a
+        time), so small tables do not wait for each other. Staged folders can be
+        read (for an audit) before ``commit`` makes them current. If any write
+        fails, the error is raised once the others have finished, and nothing
+        is committed.
         """
-        staged: dict[str, tuple[str, int]] = {}
-        for name, df in tables.items():
-            path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(path)
-            staged[name] = (path, self.spark.read.parquet(path).count())
-        return staged
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = {name: pool.submit(self._write_one, name, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
     def commit(self, staged: dict[str, tuple[str, int]]) -> dict[str, int]:
         """Make staged folders current in one new manifest version; other tables keep theirs."""
@@ -88,7 +97,7 @@ class TableStore:
         entries = {**current, **staged}
         version = max(latest + 1, int(time.time() * 1000))
         rows = [(name, path, n) for name, (path, n) in sorted(entries.items())]
-        manifest = self.spark.createDataFrame(rows, "table string, path string, rows bigint")
+        manifest = literal_frame(self.spark, rows, "table string, path string, rows bigint")
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir}/v={version}")
         return {name: n for name, (_, n) in staged.items()}
 

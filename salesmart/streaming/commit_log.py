@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.frames import literal_frame
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("part", T.StringType()),
@@ -39,7 +41,7 @@ class BatchCommitLog:
             path = f"{self.root}/{part}/batch={batch_id}/{attempt}"
             df.write.mode("errorifexists").parquet(path)
             rows.append((part, path, attempt))
-        entry = self.spark.createDataFrame(rows, "part string, path string, attempt string")
+        entry = literal_frame(self.spark, rows, "part string, path string, attempt string")
         entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/batch_id={batch_id}/{attempt}")
 
     def committed_paths(self, part: str) -> list[str]:
@@ -56,5 +58,5 @@ class BatchCommitLog:
     def read(self, part: str, schema: T.StructType) -> DataFrame:
         paths = self.committed_paths(part)
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return literal_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -12,19 +12,19 @@ from salesmart.tables import load_snowflake
 from tests.oracle import assert_matches_duckdb
 
 UNNAMED = [
-    ("sales_by_customer", R.sales_by_customer, S.SALES_BY_CUSTOMER_SQL, False),
+    ("sales_by_customer", R.sales_by_customer, S.SALES_BY_CUSTOMER_SQL, True),
     ("sales_by_region", R.sales_by_region, S.SALES_BY_REGION_SQL, True),
-    ("sales_by_country", R.sales_by_country, S.SALES_BY_COUNTRY_SQL, False),
+    ("sales_by_country", R.sales_by_country, S.SALES_BY_COUNTRY_SQL, True),
     ("country_rank_in_region", R.country_rank_in_region, S.COUNTRY_RANK_IN_REGION_SQL, True),
     ("top_country_per_region", R.top_country_per_region, S.TOP_COUNTRY_PER_REGION_SQL, True),
-    ("customer_quarterly_sales", R.customer_quarterly_sales, S.CUSTOMER_QUARTERLY_SALES_SQL, True),
+    ("customer_quarterly_sales", R.customer_quarterly_sales, S.CUSTOMER_QUARTERLY_SALES_SQL, False),
     ("top_customers_per_quarter", R.top_customers_per_quarter, S.TOP_CUSTOMERS_PER_QUARTER_SQL, True),
     ("monthly_sales_rank", R.monthly_sales_rank, S.MONTHLY_SALES_RANK_SQL, True),
     ("max_days_without_order", R.max_days_without_order, S.MAX_DAYS_WITHOUT_ORDER_SQL, True),
     ("sales_by_category", R.sales_by_category, S.SALES_BY_CATEGORY_SQL, False),
-    ("top_products_by_revenue", R.top_products_by_revenue, S.TOP_PRODUCTS_BY_REVENUE_SQL, True),
-    ("monthly_sales_by_year", R.monthly_sales_by_year, S.MONTHLY_SALES_BY_YEAR_SQL, True),
-    ("yearly_sales_by_region", R.yearly_sales_by_region, S.YEARLY_SALES_BY_REGION_SQL, True),
+    ("top_products_by_revenue", R.top_products_by_revenue, S.TOP_PRODUCTS_BY_REVENUE_SQL, False),
+    ("monthly_sales_by_year", R.monthly_sales_by_year, S.MONTHLY_SALES_BY_YEAR_SQL, False),
+    ("yearly_sales_by_region", R.yearly_sales_by_region, S.YEARLY_SALES_BY_REGION_SQL, False),
     ("customer_order_gaps", R.customer_order_gaps, S.CUSTOMER_ORDER_GAPS_SQL, False),
     ("country_share_of_region", R.country_share_of_region, S.COUNTRY_SHARE_OF_REGION_SQL, False),
     ("top_customers_per_country", R.top_customers_per_country, S.TOP_CUSTOMERS_PER_COUNTRY_SQL, False),
