@@ -154,7 +154,7 @@ def load_snowflake_from_export(lines: DataFrame, store: TableStore) -> DataFrame
     ensure_checkpointing(spark)
     good, quarantine = split_export_records(lines)
     staged = store.stage({**build_tables(good).tables(), "Quarantine": quarantine})
-    written = NormalizedTables(*(spark.read.parquet(staged[name][0]) for name in TABLE_NAMES))
+    written = NormalizedTables(*(store.read_entry(staged[name]) for name in TABLE_NAMES))
     problems = check_constraints(written.as_snowflake()).filter(F.col("violations") != 0).collect()
     if problems:
         raise ValueError(f"built tables violate constraints: {[tuple(p) for p in problems]}")

@@ -14,6 +14,7 @@ Older table folders are kept; nothing is deleted.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -29,10 +30,15 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("table", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("schema", T.StringType()),
         T.StructField("v", T.LongType()),
     ]
 )
 
+# One table in a manifest: its folder, its row count and its schema as JSON
+# (so that reading it back needs no schema inference).
+Entry = tuple[str, int, str]
+
 
 class TableStore:
     """Named tables under ``root`` with all-or-nothing replacement."""
@@ -45,8 +51,8 @@ class TableStore:
     def _manifest_dir(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _entries(self) -> tuple[int, dict[str, tuple[str, int]]]:
-        """(latest version, table -> (folder, rows)); (0, {}) when nothing was committed yet."""
+    def _entries(self) -> tuple[int, dict[str, Entry]]:
+        """(latest version, table -> (folder, rows, schema)); (0, {}) when nothing was committed yet."""
         try:
             rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest_dir).collect()
         except Exception as err:
@@ -56,10 +62,10 @@ class TableStore:
         if not rows:
             return 0, {}
         latest = max(r["v"] for r in rows)
-        return latest, {r["table"]: (r["path"], r["rows"]) for r in rows if r["v"] == latest}
+        return latest, {r["table"]: (r["path"], r["rows"], r["schema"]) for r in rows if r["v"] == latest}
 
-    def manifest(self) -> dict[str, tuple[str, int]]:
-        """Table name -> (folder, rows) of the latest committed manifest; empty when none exists."""
+    def manifest(self) -> dict[str, Entry]:
+        """Table name -> (folder, rows, schema) of the latest committed manifest; empty when none exists."""
         return self._entries()[1]
 
     def has(self, *names: str) -> bool:
@@ -71,15 +77,24 @@ class TableStore:
         current = self.manifest()
         if name not in current:
             raise KeyError(f"table {name} has never been committed under {self.root}")
-        return self.spark.read.parquet(current[name][0])
+        return self.read_entry(current[name])
+
+    def read_entry(self, entry: Entry) -> DataFrame:
+        """The table an entry of ``manifest`` or ``stage`` names, read with its recorded schema."""
+        path, _, schema = entry
+        reader = self.spark.read
+        if schema:
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
+        return reader.parquet(path)
 
-    def _write_one(self, name: str, df: DataFrame) -> tuple[str, int]:
+    def _write_one(self, name: str, df: DataFrame) -> Entry:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        return path, self.spark.read.parquet(path).count()
+        schema = df.schema.json()
+        return path, self.spark.read.schema(df.schema).parquet(path).count(), schema
 
-    def stage(self, tables: dict[str, DataFrame], parallel: int = 8) -> dict[str, tuple[str, int]]:
-        """Write every table to a fresh folder without committing it; returns name -> (folder, rows).
+    def stage(self, tables: dict[str, DataFrame], parallel: int = 8) -> dict[str, Entry]:
+        """Write every table to a fresh folder without committing it; returns name -> (folder, rows, schema).
 
         The tables are written as concurrent Spark jobs (up to ``parallel`` at a
         time), so small tables do not wait for each other. Staged folders can be
@@ -91,15 +106,15 @@ class TableStore:
             futures = {name: pool.submit(self._write_one, name, df) for name, df in tables.items()}
         return {name: f.result() for name, f in futures.items()}
 
-    def commit(self, staged: dict[str, tuple[str, int]]) -> dict[str, int]:
+    def commit(self, staged: dict[str, Entry]) -> dict[str, int]:
         """Make staged folders current in one new manifest version; other tables keep theirs."""
         latest, current = self._entries()
         entries = {**current, **staged}
         version = max(latest + 1, int(time.time() * 1000))
-        rows = [(name, path, n) for name, (path, n) in sorted(entries.items())]
-        manifest = literal_frame(self.spark, rows, "table string, path string, rows bigint")
+        rows = [(name, path, n, schema) for name, (path, n, schema) in sorted(entries.items())]
+        manifest = literal_frame(self.spark, rows, "table string, path string, rows bigint, schema string")
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir}/v={version}")
-        return {name: n for name, (_, n) in staged.items()}
+        return {name: n for name, (_, n, _) in staged.items()}
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
         """Write every table to a fresh folder, then commit them in one manifest version.

@@ -88,9 +88,48 @@ EXPORT_LINES_SCHEMA = T.StructType(
 )
 
 
+# Declared schemas of the stored tables. Reading with a declared schema skips
+# Spark's schema inference, which costs a job per table read, and turns a file
+# whose columns drifted into an error instead of a silently different plan.
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields])
+
+
+_ID, _TEXT = T.LongType(), T.StringType()
+
+TABLE_SCHEMAS = {
+    "region_dim": _schema(("region_id", _ID), ("region", _TEXT)),
+    "country_dim": _schema(("country_id", _ID), ("country", _TEXT), ("region_id", _ID)),
+    "category_dim": _schema(
+        ("product_category_id", _ID), ("product_category", _TEXT), ("product_category_description", _TEXT)
+    ),
+    "customer_dim": _schema(
+        ("customer_id", _ID), ("first_name", _TEXT), ("last_name", _TEXT), ("address", _TEXT), ("city", _TEXT),
+        ("country_id", _ID),
+    ),
+    "product_dim": _schema(
+        ("product_id", _ID), ("product_name", _TEXT), ("product_unit_price", T.DoubleType()),
+        ("product_category_id", _ID),
+    ),
+    "order_detail": _schema(
+        ("order_id", _ID), ("customer_id", _ID), ("product_id", _ID), ("order_date", T.DateType()),
+        ("quantity_ordered", T.LongType()),
+    ),
+    "flat_orders": FLAT_SCHEMA,
+    "packed_records": _schema(("record_no", _ID), *[(c, _TEXT) for c in PACKED_COLUMN_OF_FIELD.values()]),
+    "export_lines": EXPORT_LINES_SCHEMA,
+    "model_replies": _schema(
+        ("reply_id", _ID), ("asked_at", T.TimestampType()), ("question", _TEXT), ("reply", _TEXT)
+    ),
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<data_dir>/<name>.parquet``, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,8 @@ from salesmart.sources.csv_files import read_flat_csv, scan_csv_view, sink_flat_
 from salesmart.sources.export_files import scan_packed_tsv, scan_quoted_tsv
 from salesmart.sources.jdbc import scan_jdbc
 from salesmart.sources.store import TableStore
-from salesmart.tables import EXPORT_FIELDS, EXPORT_LINES_SCHEMA, FLAT_SCHEMA, read_table
+from salesmart.tables import EXPORT_FIELDS, EXPORT_LINES_SCHEMA, FLAT_SCHEMA, TABLE_SCHEMAS, read_table
+from tests.conftest import data_dir
 from tests.oracle import assert_matches_duckdb, assert_same_rows
 
 HEADER = "\t".join(EXPORT_FIELDS)
@@ -177,3 +178,12 @@ def test_scan_jdbc_round_trip(spark, sf01):
     back = scan_jdbc(spark, url, "LINES_TEST", '"order_id"', 4, props)
     assert back.rdd.getNumPartitions() == 4
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in lines.collect()])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_declared_schemas_match_the_files(spark, scale):
+    for name, declared in TABLE_SCHEMAS.items():
+        path = os.path.join(data_dir(scale), f"{name}.parquet")
+        inferred = spark.read.parquet(path).schema
+        assert [(f.name, f.dataType) for f in inferred] == [(f.name, f.dataType) for f in declared], (scale, name)
+        assert read_table(spark, data_dir(scale), name).count() == spark.read.parquet(path).count()
