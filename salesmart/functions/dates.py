@@ -36,7 +36,12 @@ def month_of(d: Column | str) -> Column:
 
 def quarter_label(d: Column | str) -> Column:
     """'Q1'..'Q4' for months 1-3, 4-6, 7-9 and 10-12."""
-    return F.concat(F.lit("Q"), F.quarter(_col(d)).cast("string"))
+    return quarter_label_of_number(F.quarter(_col(d)))
+
+
+def quarter_label_of_number(q: Column | str) -> Column:
+    """'Q1'..'Q4' for quarter number 1-4 (label after grouping on the number, not per line)."""
+    return F.concat(F.lit("Q"), _col(q).cast("string"))
 
 
 def month_name_of_number(m: Column | str) -> Column:

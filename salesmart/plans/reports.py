@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import month_name_of_number, month_of, quarter_label, year_of
+from salesmart.functions.dates import month_name_of_number, month_of, quarter_label_of_number, year_of
 from salesmart.functions.money import line_amount, rounded
 from salesmart.functions.text import full_name
 from salesmart.operators.ranking import rank_desc, top_ranked
@@ -63,11 +63,12 @@ def country_sums(sf: Snowflake) -> DataFrame:
 def customer_quarter_sums(sf: Snowflake) -> DataFrame:
     """Year, Quarter, CustomerID, S per calendar quarter and customer (customer need not exist)."""
     lines = priced_lines(sf, "customer_id", "order_date")
-    return lines.groupBy(
+    sums = lines.groupBy(
         year_of("order_date").alias("Year"),
-        quarter_label("order_date").alias("Quarter"),
+        F.quarter("order_date").alias("q"),
         F.col("customer_id").alias("CustomerID"),
     ).agg(F.sum("amount").alias("S"))
+    return sums.select("Year", quarter_label_of_number("q").alias("Quarter"), "CustomerID", "S")
 
 
 def resolve_customer_name(sf: Snowflake, name: str) -> int | None:
