@@ -40,6 +40,24 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+_STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already chose a provider other than the default.
+
+    The default provider holds every state row in executor memory; RocksDB
+    keeps it on local disk and snapshots it to the checkpoint, so a state that
+    grows with the input (every reply id ever seen) does not exhaust memory. A
+    query restarted from an existing checkpoint keeps the provider it began
+    with, since Spark records it in the checkpoint.
+    """
+    current = spark.conf.get(_STATE_PROVIDER_CONF, None)
+    if current is None or current.endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER_CONF, _DISK_STATE_PROVIDER)
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -193,10 +211,11 @@ def start_clean_model_replies(
     """Append reply_id, asked_at, question, sql for each reply the first time its reply_id arrives.
 
     Redeliveries are dropped by reply_id in the streaming state; there is no
-    watermark, so a late row is never dropped (the state keeps every seen id,
-    which a RocksDB state store holds on disk). The Parquet file sink commits
-    each batch once.
+    watermark, so a late row is never dropped. The state therefore keeps every
+    id seen, and is kept in a RocksDB state store on disk (see
+    ``keep_state_on_disk``). The Parquet file sink commits each batch once.
     """
+    keep_state_on_disk(replies.sparkSession)
     cleaned = replies.dropDuplicates(["reply_id"]).select(
         "reply_id", "asked_at", "question", clean_model_sql("reply").alias("sql")
     )
