@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 LIST_SEP = ";"
 
-# The characters Python's str.strip() removes by default (str.isspace): ASCII
-# controls TAB, LF, VT, FF, CR, the separators FS, GS, RS, US, SPACE, NEL, NBSP,
-# OGHAM SPACE MARK, EN QUAD .. HAIR SPACE, LINE SEPARATOR, PARAGRAPH SEPARATOR,
-# NARROW NBSP, MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C\\x1D\\x1E\\x1F \\x{85}\\x{A0}\\x{1680}"
-    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# The characters Python's str.strip() removes by default (str.isspace), in
+# code-point order: TAB, LF, VT, FF, CR, the separators FS, GS, RS, US, SPACE,
+# NEL, NBSP, OGHAM SPACE MARK, EN QUAD .. HAIR SPACE (U+2000-U+200A), LINE
+# SEPARATOR, PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM MATHEMATICAL SPACE and
+# IDEOGRAPHIC SPACE.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -33,12 +35,16 @@ def split_fields(line: Column | str) -> Column:
 
 def strip_quotes(value: Column | str) -> Column:
     """Remove all leading and trailing double-quote characters, nothing else."""
-    return F.regexp_replace(_col(value), '^"+|"+\\z', "")
+    return F.btrim(_col(value), F.lit('"'))
 
 
 def strip_space(value: Column | str) -> Column:
-    """Strip leading and trailing white space the way Python's str.strip() does."""
-    return F.regexp_replace(_col(value), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
+    """Strip leading and trailing white space the way Python's str.strip() does.
+
+    ``btrim`` with a character set only looks at the two ends, where a regular
+    expression would test every position of the text.
+    """
+    return F.btrim(_col(value), F.lit(WHITESPACE))
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:
