@@ -390,7 +390,10 @@ def run_sql(spark, data_dir):
 
 
 def clean_and_run_model_sql(spark, data_dir):
-    return adhoc.clean_and_run_model_sql(spark, read_table(spark, data_dir, "model_replies"), _flat(spark, data_dir))
+    out = output_dir(spark, "clean_and_run_model_sql", data_dir)
+    return adhoc.clean_and_run_model_sql(
+        spark, read_table(spark, data_dir, "model_replies"), _flat(spark, data_dir), out
+    )
 
 
 def logged_sql_writer(replies: DataFrame):
