@@ -352,6 +352,10 @@ def sales_by_country_flat(spark, data_dir):
     return flat_reports.sales_by_country_flat(_flat(spark, data_dir))
 
 
+def flat_sales_by_country_key(spark, data_dir):
+    return flat_reports.flat_sales_by_country_key(_flat(spark, data_dir))
+
+
 def sales_by_customer_flat(spark, data_dir):
     return flat_reports.sales_by_customer_flat(_flat(spark, data_dir))
 

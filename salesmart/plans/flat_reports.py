@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import line_amount, rounded
+from salesmart.functions.text import strip_space
 from salesmart.operators.keys import resolve_keys
 from salesmart.operators.ranking import rank_desc
 from salesmart.functions.dates import month_name_of_number
@@ -35,6 +36,26 @@ def sales_by_country_flat(flat: DataFrame) -> DataFrame:
     return _lines_and_total(flat, "country")
 
 
+def flat_sales_by_country_key(flat: DataFrame) -> DataFrame:
+    """country_key, spellings, lines, total (cents) per country after folding case and outer white space.
+
+    Some exports write a country in capitals or with a trailing space, which
+    ``sales_by_country_flat`` keeps apart; here such spellings add up under
+    their upper-cased, stripped key. Each spelling is summed first (map-side),
+    then the few spellings of a key are combined.
+    """
+    key = F.upper(strip_space(F.col("country")))
+    per_spelling = flat.groupBy(key.alias("country_key"), "country").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(line_amount()).alias("s")
+    )
+    return (
+        per_spelling.groupBy("country_key")
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("lines").alias("lines"), F.sum("s").alias("s"))
+        .orderBy(F.col("s").desc_nulls_last(), "country_key")
+        .select("country_key", "spellings", "lines", rounded("s", 2).alias("total"))
+    )
+
+
 def sales_by_customer_flat(flat: DataFrame) -> DataFrame:
     """customer_name, lines, total (cents) per customer name, largest first."""
     return _lines_and_total(flat, "customer_name")
@@ -81,6 +102,14 @@ SELECT country, count(*) AS lines,
        CAST(ROUND(SUM(CAST(product_unit_price AS DECIMAL(18,4)) * quantity_ordered), 2) AS DOUBLE) AS total
 FROM flat_orders GROUP BY country ORDER BY SUM(CAST(product_unit_price AS DECIMAL(18,4)) * quantity_ordered) DESC, country"""
 
+FLAT_SALES_BY_COUNTRY_KEY_SQL = """
+WITH s AS (
+    SELECT upper(trim(country)) AS country_key, country, count(*) AS lines,
+           SUM(CAST(product_unit_price AS DECIMAL(18,4)) * quantity_ordered) AS s
+    FROM flat_orders GROUP BY 1, 2)
+SELECT country_key, count(*) AS spellings, SUM(lines) AS lines, CAST(ROUND(SUM(s), 2) AS DOUBLE) AS total
+FROM s GROUP BY country_key ORDER BY SUM(s) DESC NULLS LAST, country_key"""
+
 SALES_BY_CUSTOMER_FLAT_SQL = """
 SELECT customer_name, count(*) AS lines,
        CAST(ROUND(SUM(CAST(product_unit_price AS DECIMAL(18,4)) * quantity_ordered), 2) AS DOUBLE) AS total
