@@ -308,6 +308,10 @@ def validate_export_values(spark, data_dir):
     return export.validate_export_values(_lines(spark, data_dir))
 
 
+def export_quarantine_report(spark, data_dir):
+    return export.export_quarantine_report(_lines(spark, data_dir))
+
+
 def load_snowflake_from_export(spark, data_dir):
     ensure_checkpointing(spark)
     store = TableStore(spark, output_dir(spark, "load_snowflake_from_export", data_dir))

@@ -141,6 +141,24 @@ def split_export_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantine
 
 
+def export_quarantine_report(lines: DataFrame) -> DataFrame:
+    """file_id, reason, lines: per export file, how many data lines the load sets aside for each reason.
+
+    The rules are the load's own: a line with fewer fields than its file's
+    header is a 'short line' (blank lines included), and a record is set aside
+    for the first rule of ``record_set_aside_reason`` it breaks. Files and
+    reasons with nothing set aside do not appear. Counted map-side per file
+    and reason, so a file holding most of the lines costs one partial count
+    per task.
+    """
+    records, short = scan_packed_tsv(lines)
+    bad = records.select("file_id", "line_no", record_set_aside_reason(records).alias("reason")).filter(
+        F.col("reason").isNotNull()
+    )
+    set_aside = short.select("file_id", "line_no", F.lit("short line").alias("reason")).unionByName(bad)
+    return set_aside.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def load_snowflake_from_export(lines: DataFrame, store: TableStore) -> DataFrame:
     """Load export files into the six tables, audit them, replace the stored set and report row counts.
 

@@ -234,3 +234,17 @@ def test_reply_stream_dedups_and_resumes(spark, sf01):
     assert got.count() == replies.select("reply_id").distinct().count()
     want = adhoc.clean_generated_sql(replies)
     assert_same_rows([tuple(r) for r in got.select("reply_id", "sql").collect()], [tuple(r) for r in want.collect()])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_export_quarantine_report_matches_the_load(spark, scale, sf01):
+    from salesmart.plans.export import export_quarantine_report
+
+    lines = read_table(spark, sf01.replace("sf0.01", scale), "export_lines")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="quarantine-", dir="/tmp"))
+    load_snowflake_from_export(lines, store)
+    loaded = store.read("Quarantine").groupBy("file_id", "reason").count().collect()
+    report = export_quarantine_report(lines).collect()
+    assert sorted((r["file_id"], r["reason"], r["lines"]) for r in report) == sorted(
+        (r["file_id"], r["reason"], r["count"]) for r in loaded
+    )

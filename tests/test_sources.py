@@ -187,3 +187,41 @@ def test_declared_schemas_match_the_files(spark, scale):
         inferred = spark.read.parquet(path).schema
         assert [(f.name, f.dataType) for f in inferred] == [(f.name, f.dataType) for f in declared], (scale, name)
         assert read_table(spark, data_dir(scale), name).count() == spark.read.parquet(path).count()
+
+
+def _record(name="Ada Lovelace", products="Lamp", categories="Home", descriptions="Light",
+            prices="2.50", quantities="3", dates="20240101") -> str:
+    return "\t".join([name, "1 Main St", "City", "Land", "Reg", products, categories, descriptions,
+                      prices, quantities, dates])
+
+
+def test_export_quarantine_report_counts_each_reason(spark):
+    # Made-up export files: file 1 breaks each rule once (and has two short
+    # lines), file 2 is clean, file 3's header lacks the OrderDate column.
+    no_date_header = "\t".join(f for f in EXPORT_FIELDS if f != "OrderDate")
+    rows = [
+        (1, 1, HEADER),
+        (1, 2, _record()),
+        (1, 3, "too\tshort"),
+        (1, 4, _record(name="Ada")),
+        (1, 5, _record(products="Lamp;Desk", categories="Home")),
+        (1, 6, _record(prices="2,50")),
+        (1, 7, _record(quantities="1.5")),
+        (1, 8, _record(dates="20241340")),
+        (1, 9, ""),
+        (2, 1, HEADER),
+        (2, 2, _record(products="Lamp;Desk", categories="Home;Office", descriptions="Light;Work",
+                       prices="2.50;10", quantities="3;1", dates="20240101;20240202")),
+        (3, 1, no_date_header),
+        (3, 2, "\t".join(_record().split("\t")[:-1])),
+    ]
+    got = {(r["file_id"], r["reason"]): r["lines"] for r in X.export_quarantine_report(_lines(spark, rows)).collect()}
+    assert got == {
+        (1, "short line"): 2,
+        (1, "name without a space"): 1,
+        (1, "short list"): 1,
+        (1, "unreadable price"): 1,
+        (1, "unreadable quantity"): 1,
+        (1, "unreadable date"): 1,
+        (3, "missing column"): 1,
+    }
