@@ -74,3 +74,25 @@ def test_flat_reports_have_no_python(spark, sf01):
     for fn in (flat_reports.sales_by_region_flat, flat_reports.monthly_sales_rank_flat,
                quality.repeated_flat_lines, quality.country_spelling_variants):
         assert "Python" not in plan_of(fn(flat))
+
+
+def _jobs_started_by(spark, group: str, action) -> list[int]:
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        sc.setLocalProperty("spark.job.description", None)
+    return list(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_reading_tables_with_declared_schemas_runs_no_job(spark, sf01):
+    from salesmart.tables import TABLE_SCHEMAS
+
+    declared = _jobs_started_by(spark, "declared-schema-reads",
+                                lambda: [read_table(spark, sf01, name).schema for name in TABLE_SCHEMAS])
+    assert declared == []
+    inferred = _jobs_started_by(spark, "inferred-schema-read",
+                                lambda: spark.read.parquet(f"{sf01}/order_detail.parquet").schema)
+    assert inferred != []
