@@ -90,3 +90,10 @@ def find_leaks(
 
     pairs = reduce(DataFrame.unionByName, [block(k) for k in range(blocks)])
     return pairs.groupBy("doc_id", "item_id", "text_key").agg(F.max("containment").alias("containment")).select("doc_id", "item_id", "containment", "text_key")
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text", min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """``docs`` without the rows whose text contains a benchmark item; other rows stay as they are."""
+    leaks = find_leaks(docs.select(F.lit(0).alias("doc_id"), text), items, text=text, min_containment=min_containment)
+    keyed = docs.withColumn("_text_key", F.md5(text_of(text)))
+    return keyed.join(leaks.select(F.col("text_key").alias("_text_key")).distinct(), "_text_key", "left_anti").select(*docs.columns)

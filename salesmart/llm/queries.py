@@ -7,11 +7,14 @@ quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, quality_rules, secret_scan
-from salesmart.session import ensure_checkpointing
+from salesmart.llm import decontaminate, main_text, packing, quality, quality_rules, repeated_spans, secret_scan, simhash, toxicity, warc
+from salesmart.session import checkpoint_root, ensure_checkpointing
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -35,3 +38,66 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and its containment."""
     return decontaminate.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def _remainder(n: int) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n))
+
+
+def _scored(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    """doc_id, whether its label was held out of learning, its score, and the verdict at 0.7."""
+    out = F.coalesce(_remainder(folds) == held_out, F.lit(False))
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def learns_toxicity() -> Column:
+    """Whether a label may be learned from; the others measure the accuracy."""
+    return _remainder(3) != 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out to measure accuracy."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return _scored(toxicity.score_toxicity(docs, read(spark, data_dir, "labels"), learns_toxicity()), 3, 1)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out to measure accuracy."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return _scored(quality.score_quality(docs, read(spark, data_dir, "labels"), _remainder(4) != 2), 4, 2)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = simhash.group_near_duplicates(read(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = main_text.extract_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def tokenizer_path() -> str:
+    """The word-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces, packed into sequences of 4096 tokens, with a checksum of their ids."""
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_path())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives under the shared folder, and list the records read back from them."""
+    pages = read(spark, data_dir, "pages")
+    folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    records = warc.read_archives(warc.write_archives(pages, folder), folder)
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are removed."""
+    return repeated_spans.remove_repeated_spans(read(spark, data_dir, "documents"))
