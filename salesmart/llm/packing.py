@@ -9,6 +9,8 @@ documents in blocks, so nothing is shuffled and memory is bounded by a block.
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,27 +28,45 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 #: Tokens that are packed together, about 64 MB of ids.
 BLOCK_TOKENS = 16_000_000
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 1_000_000
+#: Words in lower case that every normalisation leaves as they are, perhaps with one stop or comma behind.
+_PLAIN = re.compile("([a-zà-öø-ÿ]+)([.,]?)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte: itself if it is printable, else the next one from U+0100."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class WordTokens:
-    """Token ids of texts, for tokenizers that split at white space and drop it. Ids of words are remembered."""
+    """Token ids of texts, for byte-level tokenizers that lower the case, split at white space and drop it. Ids of words are remembered."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.known: dict[str, bytes] = {"": b""}
+        self._letters = _byte_letters()
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words. Plain ones go straight to the merge rules, which is several times faster."""
+        rest, merge = [], self.tokenizer.model.tokenize
+        for word in words:
+            if plain := _PLAIN.fullmatch(word.lower()):
+                ids = [t.id for part in plain.groups() if part for t in merge(part if part.isascii() else part.encode().decode("latin-1").translate(self._letters))]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                rest.append(word)
+        for word, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
+            self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > _KNOWN_WORDS:
             self.known = {"": b""}
-        new = list({w for words in split for w in words if w not in self.known})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self._learn(list({w for words in split for w in words}.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
