@@ -26,12 +26,12 @@ shuffle. Strings are compared by 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +122,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: dict[str, list] = {"window": [], "doc": []}
         for doc, text, blocks in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
             wanted = blocks.values.to_numpy()
-            for c in chunks(zlib.decompress(text)):
+            for c in chunks(zstandard.decompress(text)):
                 found = np.unique(c.windows(np.isin(c.blocks, wanted))[1])
                 out["window"].append(found)
                 out["doc"].append(np.full(len(found), doc))
@@ -167,7 +167,7 @@ def _remove(keep_bytes: bool):
         for batch in batches:
             rows = []
             for doc, packed, *found in zip(*(batch.column(i) if i > 1 else batch.column(i).to_pylist() for i in range(4)), strict=True):
-                text = zlib.decompress(packed)
+                text = zstandard.decompress(packed)
                 blocks, windows = (x.values.to_numpy() if x.is_valid else np.zeros(0, np.int64) for x in found)
                 gone = repeated_bytes(text, blocks, windows)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
@@ -182,8 +182,21 @@ def _remove(keep_bytes: bool):
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts are moved in compressed form."""
+    packer = zstandard.ZstdCompressor(level=3)
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([zlib.compress(t, 4) for t in batch.column(1).to_pylist()], pa.binary())], names=["doc", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([packer.compress(t) for t in batch.column(1).to_pylist()], pa.binary())], names=["doc", "text"])
+
+
+def _shared_buckets(read: DataFrame) -> DataFrame:
+    """The sampled blocks whose anchor several documents have."""
+    sample = read.mapInArrow(_sample, "anchor bigint, block bigint, doc bigint").checkpoint()
+    shared = sample.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    return sample.join(shared, "anchor", "left_semi").checkpoint()
+
+
+def _release(df: DataFrame) -> None:
+    """Let Spark delete the shuffle files of finished steps now: it does so when the JVM collects its garbage."""
+    df.sparkSession.sparkContext._jvm.System.gc()
 
 
 def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep_bytes: bool = False) -> DataFrame:
@@ -193,17 +206,18 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     others. Rows that share an id are neither earlier nor later than each other.
     """
     read = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_NO_ID)).alias("doc"), text_of(text).cast("binary").alias("text"))
-    sample = read.mapInArrow(_sample, "anchor bigint, block bigint, doc bigint")
-    shared = sample.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    several = sample.join(shared, "anchor", "left_semi").checkpoint()
+    several = _shared_buckets(read)
+    _release(docs)
     firsts = several.groupBy("anchor", "block").agg(F.min("doc").alias("first")).checkpoint()
-    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     later = several.join(firsts, ["anchor", "block"]).where("doc > first").groupBy("doc").agg(F.collect_set("block").alias("blocks"))
+    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     compared = firsts.join(mixed, "anchor", "left_semi").groupBy(F.col("first").alias("doc")).agg(F.collect_set("block").alias("blocks"))
     packed = read.mapInArrow(_pack, "doc bigint, text binary")
-    windows = packed.join(compared, "doc").select("doc", "text", "blocks").mapInArrow(_compare, "window bigint, doc bigint").checkpoint()
+    # one shuffle serves both uses; copies of a block are gone by now, so a window comes once per different surrounding
+    windows = packed.join(compared, "doc").select("doc", "text", "blocks").mapInArrow(_compare, "window bigint, doc bigint").repartition("window")
     seen = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("window", "first")
     repeated = windows.join(seen, "window").where("doc > first").groupBy("doc").agg(F.collect_set("window").alias("windows"))
-    found = later.join(repeated, "doc", "full_outer")
+    found = later.join(repeated, "doc", "full_outer").checkpoint()
+    _release(docs)
     schema = _RESULT + (", kept binary" if keep_bytes else "")
     return packed.join(found, "doc", "left").select("doc", "text", "blocks", "windows").mapInArrow(_remove(keep_bytes), schema)
