@@ -25,6 +25,7 @@ shuffle. Strings are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +33,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.words import text_of
@@ -195,7 +196,8 @@ def _shared_buckets(read: DataFrame) -> DataFrame:
 
 
 def _release(df: DataFrame) -> None:
-    """Let Spark delete the shuffle files of finished steps now: it does so when the JVM collects its garbage."""
+    """Let Spark delete the files of finished steps now: it does so once both runtimes have collected their garbage."""
+    gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
 
 
@@ -213,10 +215,10 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     compared = firsts.join(mixed, "anchor", "left_semi").groupBy(F.col("first").alias("doc")).agg(F.collect_set("block").alias("blocks"))
     packed = read.mapInArrow(_pack, "doc bigint, text binary")
-    # one shuffle serves both uses; copies of a block are gone by now, so a window comes once per different surrounding
-    windows = packed.join(compared, "doc").select("doc", "text", "blocks").mapInArrow(_compare, "window bigint, doc bigint").repartition("window")
-    seen = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("window", "first")
-    repeated = windows.join(seen, "window").where("doc > first").groupBy("doc").agg(F.collect_set("window").alias("windows"))
+    windows = packed.join(compared, "doc").select("doc", "text", "blocks").mapInArrow(_compare, "window bigint, doc bigint")
+    # copies of a block are gone by now, so a window comes once per different surrounding; the running minimum spills
+    earlier = F.min("doc").over(Window.partitionBy("window").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    repeated = windows.withColumn("first", earlier).where("doc > first").groupBy("doc").agg(F.collect_set("window").alias("windows"))
     found = later.join(repeated, "doc", "full_outer").checkpoint()
     _release(docs)
     schema = _RESULT + (", kept binary" if keep_bytes else "")
