@@ -27,16 +27,18 @@ from __future__ import annotations
 
 import gc
 import hashlib
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.words import text_of
+from salesmart.session import checkpoint_root
 
 WINDOW = 100
 GRAM = 32
@@ -188,11 +190,27 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([packer.compress(t) for t in batch.column(1).to_pylist()], pa.binary())], names=["doc", "text"])
 
 
-def _shared_buckets(read: DataFrame) -> DataFrame:
+class Steps:
+    """Tables of one run under the shared folder; they cut lineage, and each is deleted once later ones replace it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, f"{checkpoint_root(spark)}/repeated-spans-{uuid.uuid4().hex}"
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{self._folder}/{name}")
+        return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+
+    def delete(self, *names: str) -> None:
+        jvm = self._spark._jvm
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _shared_buckets(sample: DataFrame) -> DataFrame:
     """The sampled blocks whose anchor several documents have."""
-    sample = read.mapInArrow(_sample, "anchor bigint, block bigint, doc bigint").checkpoint()
-    shared = sample.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    return sample.join(shared, "anchor", "left_semi").checkpoint()
+    shared = sample.groupBy("anchor").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least <> most").select("anchor")
+    return sample.join(shared, "anchor", "left_semi")
 
 
 def _release(df: DataFrame) -> None:
@@ -208,18 +226,23 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     others. Rows that share an id are neither earlier nor later than each other.
     """
     read = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_NO_ID)).alias("doc"), text_of(text).cast("binary").alias("text"))
-    several = _shared_buckets(read)
+    steps = Steps(docs.sparkSession)
+    several = steps.keep("shared", _shared_buckets(steps.keep("sample", read.mapInArrow(_sample, "anchor bigint, block bigint, doc bigint"))))
+    steps.delete("sample")
     _release(docs)
-    firsts = several.groupBy("anchor", "block").agg(F.min("doc").alias("first")).checkpoint()
-    later = several.join(firsts, ["anchor", "block"]).where("doc > first").groupBy("doc").agg(F.collect_set("block").alias("blocks"))
+    firsts = steps.keep("firsts", several.groupBy("anchor", "block").agg(F.min("doc").alias("first")))
+    later = steps.keep("later", several.join(firsts, ["anchor", "block"]).where("doc > first").groupBy("doc").agg(F.collect_set("block").alias("blocks")))
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    compared = firsts.join(mixed, "anchor", "left_semi").groupBy(F.col("first").alias("doc")).agg(F.collect_set("block").alias("blocks"))
+    compared = steps.keep("compared", firsts.join(mixed, "anchor", "left_semi").groupBy(F.col("first").alias("doc")).agg(F.collect_set("block").alias("blocks")))
+    steps.delete("shared", "firsts")
+    _release(docs)
     packed = read.mapInArrow(_pack, "doc bigint, text binary")
     windows = packed.join(compared, "doc").select("doc", "text", "blocks").mapInArrow(_compare, "window bigint, doc bigint")
     # copies of a block are gone by now, so a window comes once per different surrounding; the running minimum spills
     earlier = F.min("doc").over(Window.partitionBy("window").orderBy("doc").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     repeated = windows.withColumn("first", earlier).where("doc > first").groupBy("doc").agg(F.collect_set("window").alias("windows"))
-    found = later.join(repeated, "doc", "full_outer").checkpoint()
+    found = steps.keep("found", later.join(repeated, "doc", "full_outer"))
+    steps.delete("later", "compared")
     _release(docs)
     schema = _RESULT + (", kept binary" if keep_bytes else "")
     return packed.join(found, "doc", "left").select("doc", "text", "blocks", "windows").mapInArrow(_remove(keep_bytes), schema)
