@@ -437,13 +437,12 @@ def answer_english_question(spark, data_dir):
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Table ``name`` of ``data_dir`` read as a file stream (new files named like it are picked up)."""
+    """Table ``name`` of ``data_dir``, a file or a folder of part files, read as a file stream."""
     schema = read_table(spark, data_dir, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
+        .parquet(f"{data_dir}/{name}.{{parquet}}")  # a stream takes a single file only through a pattern
     )
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optionally a point and more digits.
-DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 # Optional sign followed by digits.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def is_integer_text(item: Column | str) -> Column:
 
 def is_date_text(item: Column | str) -> Column:
     t = _col(item)
-    return t.rlike("^[0-9]{8}$") & F.try_to_date(t, "yyyyMMdd").isNotNull()
+    return t.rlike("^[0-9]{8}\\z") & F.try_to_date(t, "yyyyMMdd").isNotNull()
 
 
 def fail_unless(df: DataFrame, ok: Column, message: Column | str) -> DataFrame:

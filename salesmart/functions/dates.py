@@ -58,4 +58,4 @@ def month_name(d: Column | str) -> Column:
 def parse_yyyymmdd(text: Column | str) -> Column:
     """An eight-digit yyyyMMdd text as a date; null when it is not a valid date."""
     t = _col(text)
-    return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    return F.when(t.rlike("^[0-9]{8}\\z"), F.try_to_date(t, "yyyyMMdd"))
