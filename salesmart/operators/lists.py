@@ -14,13 +14,10 @@ def spread(df: DataFrame, key: str = "record_no", partitions: int | None = None)
     """Hash-partition few, wide records over the cluster before exploding them.
 
     Packed records are few and long (thousands of items each), so a small
-    input file would otherwise be exploded by one task. When the input already
-    has at least as many splits as the shuffle parallelism, nothing is added.
+    input file would otherwise be exploded by one task.
     """
     spark = df.sparkSession
     target = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() >= target:
-        return df
     return df.repartition(target, key)
 
 
