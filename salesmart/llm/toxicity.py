@@ -7,14 +7,16 @@
    opens a column of a lattice with the letters it may stand for, a drawn-out run
    may count once or twice, and the Viterbi path that the language model likes best
    is the restored word. A plain word has a lattice with one path, itself.
-3. Markers of toxic text are learned from labelled documents: word beginnings that
-   toxic documents have and others lack, picked one by one, each for the documents
-   the earlier ones leave unexplained. A restored text is scored by its markers.
+3. Markers of toxic text are learned from labelled documents: words, word beginnings,
+   and beginnings that several words of a text share. A marker is what toxic
+   documents have more often than chance explains, or what explains documents that
+   no other marker does. A restored text is scored by its markers.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,6 +30,8 @@ from salesmart.llm.words import text_of
 #: Documents per class that markers are learned from.
 FIT_ROWS = 3000
 PREFIXES = (4, 5, 6, 7)
+#: Least chance of being toxic with a marker: of one that chance does not explain, and of one that explains further documents.
+SURE, LIKELY = 0.93, 0.7
 #: Signs and the letters that they are written for.
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -118,9 +122,18 @@ class Restorer:
 
 
 def word_beginnings(text: str) -> set[str]:
-    """The distinct words of a text, marked by a final ``$``, and their first letters."""
+    """The distinct words of a text, marked by a final ``$``, and their first letters, once more with a ``+`` if several words share them."""
     words = set(_WORD.findall(text.lower()))
-    return {w + "$" for w in words if len(w) > 2} | {w[:n] for n in PREFIXES for w in words if len(w) >= n}
+    begins = Counter(w[:n] for n in PREFIXES for w in words if len(w) >= n)
+    return {w + "$" for w in words if len(w) > 2} | begins.keys() | {b + "+" for b, n in begins.items() if n > 1}
+
+
+def _beyond_chance(toxic: int, clean: int, share: float, tests: int) -> bool:
+    """Whether so many toxic rows among those with a feature are no accident (Chernoff bound, corrected for the number of features)."""
+    n = toxic + clean
+    rate = toxic / n
+    gap = rate * np.log(rate / share) + ((1 - rate) * np.log((1 - rate) / (1 - share)) if clean else 0.0)
+    return rate > share and n * gap >= np.log(tests / 0.05)
 
 
 def learn_markers(toxic: Iterable[set[str]], clean: Iterable[set[str]], base_rate: float) -> dict[str, float]:
@@ -140,8 +153,12 @@ def learn_markers(toxic: Iterable[set[str]], clean: Iterable[set[str]], base_rat
             among_clean[one] += 1
     weight = (1 - base_rate) / max(1, n_clean) / (base_rate / max(1, n_toxic))  # of a clean row, so that the classes keep their true shares
     chance = {k: (len(v) + base_rate) / (len(v) + weight * among_clean[k] + 1) for k, v in index.items()}
-    good = {k: np.array(v) for k, v in index.items() if chance[k] >= 0.7}
-    open_rows, markers = np.ones(n_toxic, bool), {}
+    good = {k: np.array(v) for k, v in index.items() if chance[k] >= LIKELY}
+    share = n_toxic / max(1, n_toxic + n_clean)
+    markers = {k: chance[k] for k, v in good.items() if chance[k] >= SURE and share < 1 and _beyond_chance(len(v), among_clean[k], share, len(index))}
+    open_rows = np.ones(n_toxic, bool)
+    for k in markers:
+        open_rows[good.pop(k)] = False
     while good:
         gain = {k: int(open_rows[v].sum()) for k, v in good.items()}
         good = {k: v for k, v in good.items() if gain[k] >= least}
