@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from salesmart.functions.text import LIST_SEP, split_list
 
 
-def spread(df: DataFrame, key: str = "record_no", partitions: int | None = None) -> DataFrame:
-    """Hash-partition few, wide records over the cluster before exploding them.
+def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition few, wide records by ``keys`` (record_no by default) over the cluster before exploding them.
 
     Packed records are few and long (thousands of items each), so a small
     input file would otherwise be exploded by one task.
     """
     spark = df.sparkSession
     target = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(target, key)
+    return df.repartition(target, *(keys or ("record_no",)))
 
 
 def zipped_length(cols: Sequence[str], sep: str = LIST_SEP) -> Column:

@@ -7,6 +7,8 @@ same checkpoint resumes where it stopped, with no input counted twice.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,9 +19,8 @@ from salesmart.functions.money import line_amount, rounded
 from salesmart.functions.text import clean_model_sql
 from salesmart.operators.ranking import rank_desc
 from salesmart.plans.flatten import flat_lines, record_problem
-from salesmart.sources.export_files import as_packed_records, scan_packed_tsv
+from salesmart.sources.export_files import as_packed_records, export_headers, scan_packed_tsv
 from salesmart.sources.store import TableStore
-from salesmart.streaming.commit_log import BatchCommitLog
 from salesmart.tables import EXPORT_LINES_SCHEMA, FLAT_SCHEMA, Snowflake
 
 STREAM_FLAT_SCHEMA = T.StructType(
@@ -31,13 +32,8 @@ STREAM_FLAT_SCHEMA = T.StructType(
     ]
 )
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+# What the export stream writes: a flat line, or with a reason a line that was set aside.
+_STORED_SCHEMA = T.StructType([*STREAM_FLAT_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 _STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -67,15 +63,24 @@ def _trigger(writer, available_now: bool, interval: str | None):
 # ---------------------------------------------------------------- export files to flat lines
 
 
-def export_batch_parts(lines: DataFrame) -> dict[str, DataFrame]:
-    """Flat lines and quarantine of one batch of whole export files."""
-    records, short = scan_packed_tsv(lines)
-    packed = as_packed_records(records).withColumn("_problem", record_problem())
-    good = packed.filter(F.col("_problem").isNull())
-    flat = flat_lines(good, ["file_id", "line_no"])
-    bad = packed.filter(F.col("_problem").isNotNull()).select("file_id", "line_no", F.col("_problem").alias("reason"))
-    quarantine = short.select("file_id", "line_no", F.lit("short line").alias("reason")).unionByName(bad)
-    return {"lines": flat, "quarantine": quarantine}
+def flat_or_set_aside(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """Flat lines of export files, and a row with a ``reason`` for each data line that gives none.
+
+    ``first_lines`` holds the first line of every file that ``lines`` has a part of.
+    """
+    headers = export_headers(first_lines)
+    records, short = scan_packed_tsv(lines, headers)
+    packed = as_packed_records(records).withColumn("reason", record_problem())
+    flat = flat_lines(packed.filter(F.col("reason").isNull()), ["file_id", "line_no"])
+    headless = lines.filter(F.col("line_no") > 1).join(headers, "file_id", "left_anti")
+    aside = [
+        headless.select("file_id", "line_no", F.lit("no header").alias("reason")),
+        short.select("file_id", "line_no", F.lit("short line").alias("reason")),
+        packed.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "reason"),
+    ]
+    for rows in aside:
+        flat = flat.unionByName(rows, allowMissingColumns=True)
+    return flat
 
 
 def start_export_to_flat(
@@ -90,9 +95,13 @@ def start_export_to_flat(
     """Pick up export files landing under ``landing`` and append their flat lines under ``target``.
 
     ``landing`` receives one folder ``file_id=<n>`` per export file holding its
-    lines (line_no, line) as Parquet; a file source never splits a file across
-    micro-batches, so every batch sees whole files and can join lines to their
-    own header. Read results with ``read_export_to_flat``.
+    lines (line_no, line) as one or more Parquet files. These may fall into
+    different micro-batches, so each batch looks the headers of its files up in
+    the landing folder; a line whose file has none there is set aside.
+
+    Every attempt at a micro-batch writes one folder of its own, named by batch
+    and time. Readers take the last attempt at each batch, so a batch that is
+    repeated after a stop counts once. Read results with ``read_export_to_flat``.
     """
     schema = T.StructType([f for f in EXPORT_LINES_SCHEMA.fields if f.name != "file_id"]
                           + [T.StructField("file_id", T.LongType())])
@@ -102,19 +111,26 @@ def start_export_to_flat(
         .option("basePath", landing)
         .parquet(landing)
     )
-    log = BatchCommitLog(spark, target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, export_batch_parts(batch.select("file_id", "line_no", "line")))
+        lines = batch.select("file_id", "line_no", "line")
+        ids = [r["file_id"] for r in lines.select("file_id").distinct().collect()]  # files_per_trigger at most
+        landed = spark.read.schema(schema).option("basePath", landing).parquet(landing)
+        first_lines = landed.filter(F.col("file_id").isin(ids) & (F.col("line_no") == 1))
+        flat_or_set_aside(lines, first_lines).write.parquet(f"{target}/batch_id={batch_id}/attempt={time.time_ns()}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_export_to_flat(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
-    """(flat lines with file_id, line_no, pos; quarantine) committed so far under ``target``."""
-    log = BatchCommitLog(spark, target)
-    return log.read("lines", STREAM_FLAT_SCHEMA), log.read("quarantine", QUARANTINE_SCHEMA)
+    """(flat lines with file_id, line_no, pos; file_id, line_no, reason of lines set aside) written so far under ``target``."""
+    folders = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())]
+    stored = spark.read.schema(T.StructType([*_STORED_SCHEMA.fields, *folders])).parquet(target)
+    last = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    rows = stored.join(last, ["batch_id", "attempt"], "left_semi")
+    flat = rows.filter(F.col("reason").isNull()).select(*STREAM_FLAT_SCHEMA.fieldNames())
+    return flat, rows.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "reason")
 
 
 # ---------------------------------------------------------------- running totals

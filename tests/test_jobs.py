@@ -13,7 +13,6 @@ from salesmart.plans import adhoc, jobs, normalize, reports
 from salesmart.plans.export import load_snowflake_from_export
 from salesmart.sources.store import TableStore
 from salesmart.streaming import jobs as streams
-from salesmart.streaming.commit_log import BatchCommitLog
 from salesmart.tables import EXPORT_FIELDS, load_snowflake, read_table
 from tests.oracle import assert_same_rows
 
@@ -175,34 +174,47 @@ def test_nightly_reports_and_overwrite(spark, sf01):
 # ---------------------------------------------------------------- streams
 
 
-def _land(spark, sf01, landing, file_ids=None):
-    lines = read_table(spark, sf01, "export_lines")
-    if file_ids is not None:
-        lines = lines.filter(F.col("file_id").isin(file_ids))
-    lines.repartition("file_id").write.mode("append").partitionBy("file_id").parquet(landing)
-
-
-def test_export_stream_resumes_without_loss_or_doubles(spark, sf01):
+# Export files made up for the test: file 1 has its columns in another order, a short line and an unreadable price.
+_HEADER = "Name\tAddress\tCity\tCountry\tRegion\tProductName\tProductCategory\tProductCategoryDescription\tProductUnitPrice\tQuantityOrderded\tOrderDate"
+_EXPORTS = {
+    1: [
+        "Region\tName\tAddress\tCity\tCountry\tProductName\tProductCategory\tProductCategoryDescription\tProductUnitPrice\tQuantityOrderded\tOrderDate",
+        "North\tAda Berg\tRoad 1\tOslo\tNorway\tTea;Jam\tDrinks;Food\tHot;Sweet\t2.5;4\t3;1\t20200102;20200103",
+        "North\tAda Berg",
+        "North\tBo Dahl\tRoad 2\tOslo\tNorway\tTea\tDrinks\tHot\tcheap\t3\t20200102",
+    ],
+    2: [_HEADER, 'Cy Ek\t"Road 3"\tRome\tItaly\tSouth\tJam\tFood\tSweet\t4.25\t7\t20210405', "Cy Ek\tRoad 3\tRome\tItaly\tSouth\tTea\tDrinks\tHot\t2\t1\t20210406"],
+}
+_FLAT = [
+    (1, 2, 0, "Ada Berg", "Road 1", "Oslo", "Norway", "North", "Tea", "Drinks", "Hot", 2.5, 3, dt.date(2020, 1, 2)),
+    (1, 2, 1, "Ada Berg", "Road 1", "Oslo", "Norway", "North", "Jam", "Food", "Sweet", 4.0, 1, dt.date(2020, 1, 3)),
+    (2, 2, 0, "Cy Ek", "Road 3", "Rome", "Italy", "South", "Jam", "Food", "Sweet", 4.25, 7, dt.date(2021, 4, 5)),
+    (2, 3, 0, "Cy Ek", "Road 3", "Rome", "Italy", "South", "Tea", "Drinks", "Hot", 2.0, 1, dt.date(2021, 4, 6)),
+]
+
+
+def _land(spark, landing, file_id):
+    """Land one export file as a Parquet file per line."""
+    for number, line in enumerate(_EXPORTS[file_id], start=1):
+        part = spark.createDataFrame([(number, line)], "line_no bigint, line string").coalesce(1)
+        part.write.mode("append").parquet(f"{landing}/file_id={file_id}")
+
+
+def test_export_stream_keeps_every_line_of_files_in_parts(spark):
     root = _fresh("salesmart-stream-")
     landing, target, ckpt = (os.path.join(root, x) for x in ("landing", "target", "ckpt"))
-    all_ids = sorted(r["file_id"] for r in read_table(spark, sf01, "export_lines").select("file_id").distinct().collect())
-    _land(spark, sf01, landing, all_ids[:3])
-    streams.start_export_to_flat(spark, landing, target, ckpt, files_per_trigger=1).awaitTermination()
-    _land(spark, sf01, landing, all_ids[3:])
-    streams.start_export_to_flat(spark, landing, target, ckpt, files_per_trigger=2).awaitTermination()
-    got, quarantine = streams.read_export_to_flat(spark, target)
-    batch = streams.export_batch_parts(read_table(spark, sf01, "export_lines"))
-    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in batch["lines"].collect()])
-    assert_same_rows([tuple(r) for r in quarantine.collect()], [tuple(r) for r in batch["quarantine"].collect()])
-    assert got.groupBy("file_id", "line_no", "pos").count().filter("count > 1").count() == 0
-
-
-def test_commit_log_keeps_one_attempt_per_batch(spark):
-    log = BatchCommitLog(spark, _fresh("salesmart-log-"))
-    log.commit(0, {"lines": spark.range(3)})
-    log.commit(0, {"lines": spark.range(3)})
-    log.commit(1, {"lines": spark.range(2)})
-    assert log.read("lines", spark.range(1).schema).count() == 5
+    for file_id in _EXPORTS:
+        _land(spark, landing, file_id)
+        streams.start_export_to_flat(spark, landing, target, ckpt, files_per_trigger=1).awaitTermination()
+    orphan = spark.createDataFrame([(2, "a line without a header")], "line_no bigint, line string")
+    orphan.write.parquet(f"{landing}/file_id=3")
+    streams.start_export_to_flat(spark, landing, target, ckpt).awaitTermination()
+    # a batch that is written again, as after a stop, counts once
+    shown = spark.read.parquet(target).filter("batch_id = 1").drop("batch_id", "attempt")
+    shown.write.parquet(f"{target}/batch_id=1/attempt={2**62}")
+    flat, aside = streams.read_export_to_flat(spark, target)
+    assert sorted(tuple(r) for r in flat.collect()) == _FLAT
+    assert sorted(tuple(r) for r in aside.collect()) == [(1, 3, "short line"), (1, 4, "unreadable price"), (3, 2, "no header")]
 
 
 def test_region_and_month_streams_match_batch(spark, sf01):
