@@ -277,12 +277,14 @@ def key_map_product(spark, data_dir):
 
 
 def normalize_records(spark, data_dir):
-    return normalize.normalize(_records(spark, data_dir))
+    """Row counts of the six tables; ``jobs.stored_snowflake`` reads the tables themselves from the job's folder."""
+    return jobs.store_normalized(_records(spark, data_dir), TableStore(spark, output_dir(spark, "normalize", data_dir)))
 
 
 def region_sales_from_export(spark, data_dir):
-    tables = normalize.build_tables(_records(spark, data_dir))
-    return reports.sales_by_region(tables.as_snowflake())
+    store = TableStore(spark, output_dir(spark, "region_sales_from_export", data_dir))
+    jobs.store_normalized(_records(spark, data_dir), store)
+    return reports.sales_by_region(jobs.stored_snowflake(store))
 
 
 # ---------------------------------------------------------------- export files

@@ -9,7 +9,7 @@ from salesmart.frames import literal_frame
 from salesmart.functions.text import full_name
 from salesmart.plans import reports
 from salesmart.plans.flatten import flatten_orders
-from salesmart.plans.normalize import TABLE_NAMES, build_tables
+from salesmart.plans.normalize import TABLE_NAMES, NormalizedTables, build_tables
 from salesmart.session import ensure_checkpointing
 from salesmart.sources.csv_files import sink_flat_csv
 from salesmart.sources.store import TableStore
@@ -64,6 +64,21 @@ def sink_table_overwrite(tables: dict[str, DataFrame], store: TableStore) -> Dat
     return _counts(spark, store.write_all(tables), "table")
 
 
+def store_normalized(records: DataFrame, store: TableStore) -> DataFrame:
+    """Build the six normalised tables, keep them in ``store`` in one commit, and report table, rows."""
+    ensure_checkpointing(records.sparkSession)
+    return sink_table_overwrite(build_tables(records).tables(), store)
+
+
+def stored_snowflake(store: TableStore) -> Snowflake:
+    """The normalised tables last committed to ``store``, ready for the reports."""
+    current = store.manifest()
+    missing = [name for name in TABLE_NAMES if name not in current]
+    if missing:
+        raise KeyError(f"{store.root} lacks the tables {', '.join(missing)}")
+    return NormalizedTables(*(store.read_entry(current[name]) for name in TABLE_NAMES)).as_snowflake()
+
+
 def materialize_if_missing(records: DataFrame, store: TableStore) -> DataFrame:
     """The OrderDetail table from ``store``, building and committing all six tables first when absent.
 

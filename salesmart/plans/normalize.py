@@ -316,20 +316,6 @@ def build_tables(records: DataFrame) -> NormalizedTables:
     return NormalizedTables(region, country, customer, category, product, detail)
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: table, rows."""
-    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in tables.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def normalize(records: DataFrame) -> DataFrame:
-    """Build all six tables and report the row count of each (Region .. OrderDetail)."""
-    return row_counts(build_tables(records).tables())
-
-
 def last_records(records: DataFrame) -> DataFrame:
     """The last record (highest record_no) of each distinct name, with its scalars as stored."""
     return last_seen(records, ["name"], [ORDER], [ORDER, "address", "city", "country", "region"]).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +157,25 @@ def test_materialize_if_missing(spark, sf01):
     assert second == first
 
 
+def test_reports_run_on_stored_tables(spark, sf01):
+    records = read_table(spark, sf01, "packed_records")
+    store = TableStore(spark, _fresh("salesmart-norm-"))
+    with pytest.raises(KeyError):
+        jobs.stored_snowflake(store)
+    counts = {r["table"]: r["rows"] for r in jobs.store_normalized(records, store).collect()}
+    want = python_tables([r.asDict() for r in records.collect()])
+    assert counts == {name: len(rows) for name, rows in want.items()}
+    # the total per region, added up row by row
+    country_region, price = {r[0]: r[2] for r in want["Country"]}, {r[0]: Decimal(str(r[2])) for r in want["Product"]}
+    region_of, names = {r[0]: country_region[r[5]] for r in want["Customer"]}, dict(want["Region"])
+    totals = {}
+    for _, customer, product, _, quantity in want["OrderDetail"]:
+        region = names[region_of[customer]]
+        totals[region] = totals.get(region, 0) + price[product] * quantity
+    got = {r["Region"]: r["Total"] for r in reports.sales_by_region(jobs.stored_snowflake(store)).collect()}
+    assert got == pytest.approx({k: float(v) for k, v in totals.items()}, abs=0.0051)
+
+
 def test_nightly_reports_and_overwrite(spark, sf01):
     sf = load_snowflake(spark, sf01)
     store = TableStore(spark, _fresh("salesmart-nightly-"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import first_seen, last_seen
 from salesmart.operators.lists import zip_explode
 from salesmart.plans import flatten as FL
+from salesmart.plans import jobs
 from salesmart.plans import normalize as N
 from salesmart.plans import normalize_sql as NS
 from salesmart.plans import quality as Q
 from salesmart.plans import quality_sql as QS
 from salesmart.plans import reports
+from salesmart.sources.store import TableStore
 from salesmart.tables import load_snowflake, read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_duckdb, duck
@@ -26,14 +30,18 @@ def packed(request, spark):
     return d, read_table(spark, d, "packed_records")
 
 
+def _store_and_count(records):
+    return jobs.store_normalized(records, TableStore(records.sparkSession, tempfile.mkdtemp(prefix="salesmart-norm-", dir="/tmp")))
+
+
 RECORD_JOBS = [
+    ("normalize", _store_and_count, NS.NORMALIZE_SQL),
     ("dim_region", N.dim_region, NS.DIM_REGION_SQL),
     ("dim_country", N.dim_country, NS.DIM_COUNTRY_SQL),
     ("dim_customer", N.dim_customer, NS.DIM_CUSTOMER_SQL),
     ("dim_product_category", N.dim_product_category, NS.DIM_PRODUCT_CATEGORY_SQL),
     ("dim_product", N.dim_product, NS.DIM_PRODUCT_SQL),
     ("fact_order_detail", N.fact_order_detail, NS.FACT_ORDER_DETAIL_SQL),
-    ("normalize", N.normalize, NS.NORMALIZE_SQL),
     ("key_map_region", N.key_map_region, NS.KEY_MAP_REGION_SQL),
     ("key_map_country", N.key_map_country, NS.KEY_MAP_COUNTRY_SQL),
     ("key_map_customer", N.key_map_customer, NS.KEY_MAP_CUSTOMER_SQL),
