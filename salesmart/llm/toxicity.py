@@ -32,6 +32,8 @@ FIT_ROWS = 3000
 PREFIXES = (4, 5, 6, 7)
 #: Least chance of being toxic with a marker: of one that chance does not explain, and of one that explains further documents.
 SURE, LIKELY = 0.93, 0.7
+#: Toxic documents that a marker must be in.
+LEAST = 3
 #: Signs and the letters that they are written for.
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -144,8 +146,7 @@ def learn_markers(toxic: Iterable[set[str]], clean: Iterable[set[str]], base_rat
         for one in found:
             index.setdefault(one, []).append(n_toxic)
         n_toxic += 1
-    least = 3 if n_toxic < 500 else 8
-    index = {k: v for k, v in index.items() if len(v) >= least}
+    index = {k: v for k, v in index.items() if len(v) >= LEAST}
     among_clean = dict.fromkeys(index, 0)
     for found in clean:
         n_clean += 1
@@ -161,7 +162,7 @@ def learn_markers(toxic: Iterable[set[str]], clean: Iterable[set[str]], base_rat
         open_rows[good.pop(k)] = False
     while good:
         gain = {k: int(open_rows[v].sum()) for k, v in good.items()}
-        good = {k: v for k, v in good.items() if gain[k] >= least}
+        good = {k: v for k, v in good.items() if gain[k] >= LEAST}
         if not good:
             break
         best = max(good, key=lambda k: (gain[k] * chance[k], -len(k), k))
