@@ -3,10 +3,11 @@
 1. A character language model (trigrams over letters and word breaks) is counted
    over every text.
 2. Disguised words are restored: a digit or sign stands for a letter (``1d10t``),
-   letters are drawn out (``stuuupid``) or spaced (``i d i o t``). Each character
-   opens a column of a lattice with the letters it may stand for, a drawn-out run
-   may count once or twice, and the Viterbi path that the language model likes best
-   is the restored word. A plain word has a lattice with one path, itself.
+   letters are doubled or drawn out (``stuuupid``) or spaced (``i d 1 o t``). Each run
+   of one character opens a column of a lattice with what it may stand for: a letter,
+   the letter twice, or, for what may separate words, a break or nothing. The Viterbi
+   path that the language model likes best is the restored text. Words count as
+   written, too, so a wrong guess hides nothing.
 3. Markers of toxic text are learned from labelled documents: words, word beginnings,
    and beginnings that several words of a text share. A marker is what toxic
    documents have more often than chance explains, or what explains documents that
@@ -39,11 +40,13 @@ LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c", "*": "aeiou",
 }
-_SIGN = "[" + re.escape("".join(LOOKALIKES)) + "]"
-_SPACED = re.compile(r"(?<![^\W\d_])(?:[^\W\d_][ .\-_*]){3,}[^\W\d_](?![^\W\d_])")
-_HINT = re.compile(rf"{_SIGN}[^\W\d_]|([^\W\d_])\1\1")
-_DISGUISED = re.compile(rf"(?=\S*[^\W\d_])(?=\S*(?:{_SIGN}[^\W\d_]|([^\W\d_])\1\1))[^\s,.;:?\"'<>=/]+")
-_LONGEST = 64  #: characters; anything longer is data, not a disguised word
+_PUNCTUATION = "!|+(*"  #: signs that may also just stand between words
+_ONE = r"(?:[^\W_]|[@$!|+€(])"
+_SPACED = re.compile(rf"(?<![^\W_])(?<![@$!|+€(]){_ONE}(?:[ .\-_*]+{_ONE}){{2,}}(?!{_ONE})")
+_TOKEN = re.compile(r"[^\s,.;:?\"'<>=/]+")
+_LETTER = re.compile(r"[^\W\d_]")
+_TWICE = re.compile(r"([^\W\d_])\1")
+_RUN = re.compile(r"(.)\1*", re.S)
 _WORD = re.compile(r"[^\W\d_]+")
 _LETTERS = 27  #: a-z and, as 0, everything else
 _FOLD = np.zeros(1 << 16, np.uint8)
@@ -52,6 +55,7 @@ for _i, _c in enumerate("abcdefghijklmnopqrstuvwxyz"):
 for _plain, _marked in {"a": "àáâãäå", "c": "ç", "e": "èéêë", "i": "ìíîï", "n": "ñ", "o": "òóôõö", "u": "ùúûü", "y": "ý"}.items():
     for _c in _marked:
         _FOLD[ord(_c)] = _FOLD[ord(_c.upper())] = _FOLD[ord(_plain)]
+_CODE = _FOLD.tolist()
 
 
 def _codes(text: str) -> np.ndarray:
@@ -77,57 +81,71 @@ def count_trigrams(docs: DataFrame, text: str = "text") -> np.ndarray:
     return grams.reshape((_LETTERS,) * 3)
 
 
+def _choices(char: str, repeated: bool) -> list[tuple[str, list[int]]]:
+    """What a run of ``char`` may stand for, each with its letter codes."""
+    letters = LOOKALIKES.get(char, char if char.isalpha() else "")
+    found = [letter * n for letter in letters for n in ((1, 2) if repeated else (1,))]
+    if not letters or char in _PUNCTUATION:
+        found += ["", " "] if not letters or char == "*" else [" "]
+    return [(one, [_CODE[ord(c) & 0xFFFF] for c in one]) for one in found]
+
+
 class Restorer:
     """Restores disguised words under a character language model."""
 
     def __init__(self, trigrams: np.ndarray):
         smooth = trigrams + 0.1
-        self.costs = -np.log(smooth / smooth.sum(axis=2, keepdims=True))
-        self.word = lru_cache(1 << 16)(self._word)
-
-    def _word(self, word: str) -> str:
-        """The cheapest path through the lattice of ``word``; a state is the last two letters."""
-        columns: list[tuple[str, int]] = []
-        for char in word.lower():
-            letters = LOOKALIKES.get(char, char if char.isalpha() else "")
-            if letters and columns and columns[-1][0] == letters:
-                columns[-1] = (letters, columns[-1][1] + 1)
-            elif letters:
-                columns.append((letters, 1))
-        paths = {"": 0.0}
-        for letters, run in columns:
-            # a run of two may be meant; of a longer one, one letter or two are
-            repeats = (1,) if run == 1 else (2,) if run == 2 else (1, 2)
-            best: dict[str, tuple[float, str]] = {}
-            for path, cost in paths.items():
-                for letter in letters:
-                    for n in repeats:
-                        new, total = path, cost
-                        for _ in range(n):
-                            total += self._step(new, letter)
-                            new += letter
-                        if total < best.get(new[-2:], (np.inf, ""))[0]:
-                            best[new[-2:]] = (total, new)
-            paths = {path: cost for cost, path in best.values()}
-        return min(paths, key=lambda p: paths[p] + self._step(p, " "))
-
-    def _step(self, path: str, letter: str) -> float:
-        a, b, c = (_FOLD[ord(x) & 0xFFFF] for x in f"  {path}"[-2:] + letter)
-        return self.costs[a, b, c]
-
-    def text(self, text: str) -> str:
-        """``text`` with disguised words restored; everything else stays as it is."""
-        joined = _SPACED.sub(lambda m: re.sub(r"[ .\-_*]", "", m[0]), text)
-        if not _HINT.search(joined):
-            return joined
-        return _DISGUISED.sub(lambda m: self.word(m[0].rstrip("!*|")) if len(m[0]) <= _LONGEST else m[0], joined)
-
-
-def word_beginnings(text: str) -> set[str]:
-    """The distinct words of a text, marked by a final ``$``, and their first letters, once more with a ``+`` if several words share them."""
-    words = set(_WORD.findall(text.lower()))
-    begins = Counter(w[:n] for n in PREFIXES for w in words if len(w) >= n)
-    return {w + "$" for w in words if len(w) > 2} | begins.keys() | {b + "+" for b, n in begins.items() if n > 1}
+        costs = -np.log(smooth / smooth.sum(axis=2, keepdims=True))
+        # a letter costs what it exceeds the average letter by, so that longer readings are not at a disadvantage
+        costs[:, :, 1:] -= (smooth * costs).sum() / smooth.sum()
+        self.costs = costs.ravel().tolist()
+        self.choices = lru_cache(1 << 12)(_choices)
+        self.words = lru_cache(1 << 17)(self._words)
+
+    def restore(self, written: str) -> str:
+        """The cheapest path through the lattice of ``written``; a state is the last two letters."""
+        costs = self.costs
+        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+        for run in _RUN.finditer(written):
+            best: dict[int, tuple[float, tuple | None]] = {}
+            for one, codes in self.choices(run[1], run.end() - run.start() > 1):
+                for state, (total, before) in paths.items():
+                    for code in codes:
+                        at = state * _LETTERS + code
+                        total += costs[at]
+                        state = at % _LETTERS**2
+                    if state not in best or total < best[state][0]:
+                        best[state] = (total, (before, one))
+            paths = best
+        path = min((total + costs[state * _LETTERS], i, link) for i, (state, (total, link)) in enumerate(paths.items()))[2]
+        found = []
+        while path:
+            path, one = path
+            found.append(one)
+        return "".join(reversed(found))
+
+    def _words(self, token: str) -> tuple[frozenset[str], frozenset[str]]:
+        """The words of a token in lower case, as restored and as written."""
+        written = frozenset(_WORD.findall(token))
+        if not written or (token.isalpha() and not _TWICE.search(token)):
+            return written, written
+        token = token.rstrip("!*|")
+        readings = {token, token.lstrip("(")}  # a leading bracket may be a letter or just a bracket
+        return frozenset(w for one in readings for w in _WORD.findall(self.restore(one))), written
+
+    def tokens(self, text: str) -> set[str]:
+        """The distinct tokens of a text in lower case; spaced letters are a token, too."""
+        text = text.lower()
+        return {*_TOKEN.findall(text), *(run for run in _SPACED.findall(text) if _LETTER.search(run))}
+
+    def beginnings(self, tokens: Iterable[str]) -> set[str]:
+        """The distinct words of some tokens, marked by a final ``$``, and their first letters, once more with a ``+`` if several restored words share them."""
+        both = [self.words(t) for t in tokens]
+        restored: set[str] = set().union(*(r for r, _ in both))
+        written = set().union(*(w for _, w in both)) - restored
+        begins = Counter(w[:n] for n in PREFIXES for w in restored if len(w) >= n)
+        shared = {b + "+" for b, n in begins.items() if n > 1}
+        return {w + "$" for w in restored | written if len(w) > 2} | begins.keys() | {w[:n] for n in PREFIXES for w in written if len(w) >= n} | shared
 
 
 def _beyond_chance(toxic: int, clean: int, share: float, tests: int) -> bool:
@@ -189,7 +207,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: st
     def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(trigrams)
         for batch in batches:
-            batch["found"] = [" ".join(sorted(word_beginnings(restorer.text(t)))) for t in batch.pop("body")]
+            batch["found"] = [" ".join(sorted(restorer.beginnings(restorer.tokens(t)))) for t in batch.pop("body")]
             yield batch
 
     read = docs.join(sample, F.col(doc_id) == F.col("_id")).select(F.col("_toxic").alias("toxic"), text_of(text).alias("body")).dropDuplicates()
@@ -201,7 +219,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: st
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         restorer = Restorer(trigrams)
+
+        @lru_cache(1 << 17)
+        def telling(token: str) -> bool:
+            """Whether a token can be part of a marker."""
+            return any(w + "$" in markers or any(w[:n] in markers or w[:n] + "+" in markers for n in PREFIXES) for words in restorer.words(token) for w in words)
+
         for texts in batches:
-            yield pd.Series([1 - (1 - rest) * float(np.prod([1 - markers[m] for m in word_beginnings(restorer.text(t)) if m in markers])) for t in texts], dtype=float)
+            found = (restorer.beginnings(filter(telling, restorer.tokens(t))) & markers.keys() for t in texts)
+            yield pd.Series([1 - (1 - rest) * float(np.prod([1 - markers[m] for m in sorted(ms)])) for ms in found], dtype=float)
 
     return docs.withColumn(name, score(text_of(text)))
