@@ -4,8 +4,8 @@ Three kinds of span are secrets by their own form: an assignment to a name such
 ``password`` (``assign``), a cloud access key id (``access``) and a long
 hexadecimal string (``hex``). Other parts are too common to report alone: account
 identifiers, short or unnamed secrets, and endpoints. They are linked by an
-interval join: parts of one text meet when they start within one scope of each
-other, and a weak part is reported only if its scope holds both an identifier and
+interval join: parts of one text meet when the gap from the end of one to the start
+of the other is at most one scope, however long they are, and a weak part is reported only if its scope holds both an identifier and
 a secret. An ``access`` span counts as an identifier there, and ``assign`` and
 ``hex`` spans as secrets.
 
@@ -77,14 +77,15 @@ def _linked(parts: DataFrame, scope: int) -> DataFrame:
 
     Texts are compared once however many documents share them. The join's key holds
     the text and a stretch of one scope's length, so a text full of parts spreads
-    over many tasks, and a stretch has room for few parts.
+    over many tasks, and a stretch has room for few parts. A part stands in every
+    stretch that it covers.
     """
     complete = parts.where(_has(IDENTIFIERS) & _has(SECRETS) & _has(list(range(N_BASE, len(KINDS)))))
     each = complete.groupBy("text_key").agg(F.first("parts").alias("parts")).select("text_key", F.inline("parts"))
-    stretch = F.floor(F.col("start") / scope)
-    weak = each.where(F.col("kind") >= N_BASE).withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
-    near = each.select("text_key", stretch.alias("stretch"), F.col("start").alias("at"), F.col("kind").alias("other"))
-    met = weak.join(near, ["text_key", "stretch"]).where(F.abs(F.col("start") - F.col("at")) <= scope)
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    weak = each.where(F.col("kind") >= N_BASE).withColumn("stretch", F.explode(F.sequence(first - 1, last + 1)))
+    near = each.select("text_key", F.explode(F.sequence(first, last)).alias("stretch"), F.col("start").alias("from"), F.col("end").alias("to"), F.col("kind").alias("other"))
+    met = weak.join(near, ["text_key", "stretch"]).where((F.col("from") - F.col("end") <= scope) & (F.col("start") - F.col("to") <= scope))
     whole = met.groupBy("text_key", "start", "kind", "end").agg(
         F.bool_or(F.col("other").isin(IDENTIFIERS)).alias("named"), F.bool_or(F.col("other").isin(SECRETS)).alias("secret"))
     return whole.where("named AND secret").groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("linked"))
