@@ -60,7 +60,7 @@ def text_statistics(docs: DataFrame, text: str, keep: dict[str, str]) -> DataFra
     """The columns ``keep`` (new name: column) and the counts that the rules use, for whole texts."""
     raw = docs.select(*[F.col(f"`{c}`").alias(n) for n, c in keep.items()], text_of(text).alias("body"))
     words = raw.withColumn("words", split_words(F.col("body")))
-    lines = words.withColumn("lines", F.expr(r"filter(split(body, '\n'), l -> length(btrim(l, ' \t\n\u000b\f\r')) > 0)"))
+    lines = words.withColumn("lines", F.expr(r"filter(split(body, '\n'), l -> length(btrim(l, ' \t\n\u000b\u000c\r')) > 0)"))
     hashed = lines.select(
         *keep,
         F.size("words").cast("bigint").alias("n_words"),
