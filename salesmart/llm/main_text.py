@@ -31,46 +31,65 @@ _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 #: Elements inside a line of text; all others begin a new block.
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements and class names that are never part of an article, wherever they stand.
+#: Elements and whole class names that are never part of an article, wherever they stand.
 _ASIDE = set("nav header footer aside form menu dialog head".split())
 _ASIDE_CLASS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sidebar|comments?|respond|notices?|cookies?|consent|menu|nav\w*|breadcrumbs?|promo\w*|related|share|social|newsletter|subscribe|popup|footer|header)(?:$|[\s_-])", re.I)
+    r"(?:(?:site|cookie|social|related)[_-])?"
+    r"(?:ads?|advert\w*|banner|sidebar|comments?|respond|notices?|cookies?|consent|menu|nav\w*|breadcrumbs?|promo\w*|related|share|social|newsletter|subscribe|popup|footer|header)"
+    r"(?:[_-](?:area|banner|bar|box|buttons?|links|list|menu|notice|posts|widget))?", re.I)
+#: Elements that hold content: no class name makes them, or what they stand in, an aside.
+_CONTENT = set("html body main article".split())
 _SPACE = re.compile(r"\s+")
 
 
-def _tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
     """(text, element, is_aside, begins_block) for each run of text, and ("", element, ...) for each tag.
 
     ``element`` names the innermost block element with its class. Unclosed elements end with their parent.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    found: list[tuple[str, str, int, bool]] = []  # with the number of an element in place of is_aside
+    parents, by_name, by_class, holds_content = [0], [False], [False], [True]
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
     at, fresh = 0, True
     for m in _MARKUP.finditer(page):
         if m.start() > at:
-            yield page[at : m.start()], stack[-1][1], stack[-1][2], fresh
+            found.append((page[at : m.start()], *stack[-1][1:], fresh))
             fresh = False
         at = m.end()
         name = (m[3] or "").lower()
         if not name or name in _INLINE:
             if name == "br":
-                yield " ", stack[-1][1], stack[-1][2], fresh
+                found.append((" ", *stack[-1][1:], fresh))
             continue
         fresh = True
         if m[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             key = stack[depth][1] if depth else name
+            found.append(("", "/" + key, 0, True))
             del stack[depth or len(stack) :]
-            yield "", "/" + key, False, True
             continue
         label = _CLASS.search(m[4])
         key = f"{name}.{label[1].strip().lower()[:40]}" if label and label[1].strip() else name
         if name in ("p", "li", "tr", "td", "dt", "dd", "option") and stack[-1][0] == name:
             stack.pop()
-        yield "", key, False, True
+        element = len(parents)
+        parents.append(stack[-1][2])
+        by_name.append(name in _ASIDE)
+        by_class.append(bool(label and any(_ASIDE_CLASS.fullmatch(c) for c in label[1].split())))
+        holds_content.append(name in _CONTENT)
+        holder = parents[element]
+        while name in _CONTENT and not holds_content[holder]:
+            holds_content[holder] = True
+            holder = parents[holder]
+        found.append(("", key, 0, True))
         if name not in _VOID and not m[4].endswith("/"):
-            stack.append((name, key, stack[-1][2] or name in _ASIDE or bool(label and _ASIDE_CLASS.search(label[1]))))
+            stack.append((name, key, element))
     if at < len(page):
-        yield page[at:], stack[-1][1], stack[-1][2], fresh
+        found.append((page[at:], *stack[-1][1:], fresh))
+    aside = [False]
+    for i in range(1, len(parents)):
+        aside.append(aside[parents[i]] or by_name[i] or (by_class[i] and not holds_content[i]))
+    return [(text, key, aside[element], begins) for text, key, element, begins in found]
 
 
 def _marked(tokens: list) -> tuple[int, int] | None:
@@ -90,7 +109,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", size: int = MODEL_SI
         seen: Counter = Counter()
         for batch in batches:
             for page in batch["page"]:
-                tokens = list(_tokens(page))
+                tokens = _tokens(page)
                 region = _marked(tokens)
                 for i, (text, element, _, _) in enumerate(tokens if region else []):
                     seen[bool(text), element, region[0] <= i < region[1]] += len(text.split()) if text else 1
@@ -104,7 +123,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", size: int = MODEL_SI
 
 def extract(page: str, weights: dict[tuple[bool, str], float]) -> str:
     """The main text of one page: blocks joined by line feeds, empty if no region scores above zero."""
-    tokens = list(_tokens(page))
+    tokens = _tokens(page)
     best, total, begin, region = 0.0, 0.0, 0, (0, 0)
     for i, (text, element, aside, _) in enumerate(tokens):
         odds = weights.get((bool(text), element))
