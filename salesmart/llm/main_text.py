@@ -5,7 +5,8 @@ them, tags score negative, and the contiguous region with the largest sum is the
 main content; one linear scan finds it. The weights are learned from pages that
 mark their content themselves with one ``article`` or ``main`` element: an element
 that usually lies outside the marked region costs more, and its words count
-against a region instead of for it.
+against a region instead of for it. Menus, adverts and other asides are left out of
+the text wherever they stand and count neither way.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
         if m[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             key = stack[depth][1] if depth else name
-            found.append(("", "/" + key, 0, True))
+            found.append(("", "/" + key, stack[depth or -1][2], True))
             del stack[depth or len(stack) :]
             continue
         label = _CLASS.search(m[4])
@@ -81,7 +82,7 @@ def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
         while name in _CONTENT and not holds_content[holder]:
             holds_content[holder] = True
             holder = parents[holder]
-        found.append(("", key, 0, True))
+        found.append(("", key, element, True))
         if name not in _VOID and not m[4].endswith("/"):
             stack.append((name, key, element))
     if at < len(page):
@@ -127,8 +128,10 @@ def extract(page: str, weights: dict[tuple[bool, str], float]) -> str:
     best, total, begin, region = 0.0, 0.0, 0, (0, 0)
     for i, (text, element, aside, _) in enumerate(tokens):
         odds = weights.get((bool(text), element))
-        if text:
-            score = len(text.split()) * (-1.0 if aside or (odds is not None and odds < 0) else 1.0)
+        if aside:
+            score = 0.0  # left out of the text anyway, so it must not split an article
+        elif text:
+            score = len(text.split()) * (-1.0 if odds is not None and odds < 0 else 1.0)
         else:
             score = -0.01 if odds is None or odds >= 0 else 5 * odds
         if total <= 0:
