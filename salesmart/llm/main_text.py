@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.words import text_of
 
-#: Kinds of element that weights are kept for: the most frequent ones over all pages.
-MODEL_SIZE = 2000
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|select|button|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
@@ -70,7 +68,7 @@ def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
             del stack[depth or len(stack) :]
             continue
         label = _CLASS.search(m[4])
-        key = f"{name}.{label[1].strip().lower()[:40]}" if label and label[1].strip() else name
+        key = f"{name}.{label[1].strip().lower()}" if label and label[1].strip() else name
         if name in ("p", "li", "tr", "td", "dt", "dd", "option") and stack[-1][0] == name:
             stack.pop()
         element = len(parents)
@@ -103,8 +101,8 @@ def _marked(tokens: list) -> tuple[int, int] | None:
     return None
 
 
-def learn_weights(pages: DataFrame, html_col: str = "html", size: int = MODEL_SIZE) -> dict[tuple[bool, str], float]:
-    """Log odds of lying inside the marked content, by (is word, element), from all pages that mark it."""
+def learn_weights(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """word, element, odds: log odds of lying inside the marked content for the words and the tags of every element, from all pages that mark it."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
@@ -118,8 +116,21 @@ def learn_weights(pages: DataFrame, html_col: str = "html", size: int = MODEL_SI
 
     counted = pages.select(text_of(html_col).alias("page")).mapInPandas(count, "word boolean, element string, inside boolean, n bigint")
     sums = counted.groupBy("word", "element").agg(F.sum(F.expr("IF(inside, n, 0)")).alias("inside"), F.sum(F.expr("IF(inside, 0, n)")).alias("outside"))
-    top = sums.orderBy(F.desc(F.col("inside") + F.col("outside")), "word", "element").limit(size).collect()
-    return {(r["word"], r["element"]): float(np.log((r["inside"] + 0.5) / (r["outside"] + 0.5))) for r in top}
+    return sums.select("word", "element", F.expr("ln((inside + 0.5D) / (outside + 0.5D))").alias("odds"))
+
+
+def weights_by_page(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """_page, the MD5 of a page, and _weights, the weights of the elements that it has."""
+
+    def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [(key, *one) for key, page in zip(batch["_page"], batch["page"], strict=True) for one in {(bool(t[0]), t[1]) for t in _tokens(page)}]
+            yield pd.DataFrame(own, columns=["_page", "word", "element"])
+
+    read = pages.select(F.md5(text_of(html_col)).alias("_page"), text_of(html_col).alias("page"))
+    own = read.mapInPandas(elements, "_page string, word boolean, element string").distinct()
+    weighed = own.join(learn_weights(pages, html_col), ["word", "element"])
+    return weighed.groupBy("_page").agg(F.collect_list(F.struct("word", "element", "odds")).alias("_weights"))
 
 
 def extract(page: str, weights: dict[tuple[bool, str], float]) -> str:
@@ -151,11 +162,13 @@ def extract(page: str, weights: dict[tuple[bool, str], float]) -> str:
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in ``name``. Null and empty pages give an empty text."""
-    weights = learn_weights(pages, html_col)
 
     @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def text(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.map(lambda page: extract(page, weights)).astype(object)
+            rows = zip(*batch, strict=True)
+            yield pd.Series([extract(page, {} if odds is None else dict(zip(zip(words, elements), odds))) for page, words, elements, odds in rows], dtype=object)
 
-    return pages.withColumn(name, text(text_of(html_col)))
+    keyed = pages.withColumn("_page", F.md5(text_of(html_col))).join(weights_by_page(pages, html_col), "_page", "left")
+    own = [F.col(f"_weights.{c}") for c in ("word", "element", "odds")]
+    return keyed.withColumn(name, text(text_of(html_col), *own)).drop("_page", "_weights")
