@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, main_text, packing, quality, quality_rules, repeated_spans, secret_scan, simhash, toxicity, warc
+from salesmart.llm import (
+    byte_pairs, collocations, decontaminate, main_text, packing, periodic_runs, quality, quality_rules, repeated_spans, secret_scan, simhash, toxicity, warc)
 from salesmart.session import checkpoint_root, ensure_checkpointing
 
 
@@ -101,3 +102,36 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once strings of 100 bytes that occur earlier are removed."""
     return repeated_spans.remove_repeated_spans(read(spark, data_dir, "documents"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), path)
+    decoded = byte_pairs.decode_texts(encoded, path, name="decoded")
+    return decoded.select("doc_id", F.expr("CAST(length(ids) DIV 4 AS bigint)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+# The run with the most repetitions comes first; fractions are compared as products of whole numbers.
+_MOST_REPEATED = """try_element_at(array_sort(runs, (a, b) -> CASE
+    WHEN a.length * b.period <> b.length * a.period THEN IF(a.length * b.period > b.length * a.period, -1, 1)
+    WHEN a.start <> b.start THEN IF(a.start < b.start, -1, 1)
+    WHEN a.period <> b.period THEN IF(a.period < b.period, -1, 1)
+    ELSE 0 END), 1)"""
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the one repeated most often, and digests of all runs and of the text without its repeats."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text")).withColumn("top", F.expr(_MOST_REPEATED))
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best collocations of each language."""
+    counts = collocations.count_phrases(read(spark, data_dir, "documents")).checkpoint()
+    best = collocations.best_collocations(collocations.score_collocations(counts), 2000)
+    return best.select(F.col("group").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
