@@ -28,7 +28,7 @@ from salesmart.llm.words import text_of
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters from here on may belong to another class in the tokenizer's version of Unicode, so it cuts such texts itself.
 _LATER = re.compile("[԰-\U0010ffff]")
-_KNOWN = 2_000_000
+_KNOWN = 500_000
 _NEVER = 1 << 31
 #: Bytes of words that are merged together.
 _CELLS = 1 << 18
@@ -165,7 +165,7 @@ class BytePairs:
         return b"".join([found(i, b"") for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
-def _in_slices(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]:
+def _in_slices(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
     """``texts`` in order, about as many at a time as hold ``characters``."""
     held, size = [], 0
     for text in texts:

@@ -31,7 +31,6 @@ SHARDS = 3
 TABLE_BITS = 27
 _PART_END = b"\n"
 _CUTS = bytes.maketrans(b"\t.,;:!?\n\x0b\x0c\r", b" " + 10 * _PART_END)
-_CHARACTERS = 12_000_000
 
 
 class _Hashes(dict):
@@ -61,8 +60,8 @@ def phrase_keys(words: list[bytes], hashes: _Hashes, group: str, max_words: int)
         yield n, keys ^ keys >> np.uint64(32)
 
 
-def _by_group(work: Callable[[str, list[str]], Iterator[pa.RecordBatch]]) -> Callable:
-    """Hand ``work`` the texts of each group, many at a time."""
+def _by_group(work: Callable[[str, list[str]], Iterator[pa.RecordBatch]], characters: int) -> Callable:
+    """Hand ``work`` the texts of each group, about ``characters`` at a time, which bounds a task's memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
@@ -70,7 +69,7 @@ def _by_group(work: Callable[[str, list[str]], Iterator[pa.RecordBatch]]) -> Cal
             for group, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 held[group].append(text)
                 size += len(text)
-                if size > _CHARACTERS:
+                if size > characters:
                     for item in held.items():
                         yield from work(*item)
                     held, size = defaultdict(list), 0
@@ -89,7 +88,7 @@ def _candidate_table(texts: DataFrame, max_words: int, min_count: int, shards: i
             found, times = np.unique(keys[keys != 0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), shard, np.int32)), pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], names=["shard", "key", "n"])
 
-    mined = texts.mapInArrow(_by_group(mine), "shard int, key bigint, n bigint").repartition("key")
+    mined = texts.mapInArrow(_by_group(mine, 8_000_000), "shard int, key bigint, n bigint").repartition("key")
     frequent = mined.groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-min_count // shards))
     at = F.shiftrightunsigned("key", 64 - table_bits) + 1
     filled = frequent.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
@@ -113,16 +112,17 @@ def count_phrases(
 
     def count(group: str, some: list[str]) -> Iterator[pa.RecordBatch]:
         bits, words = np.frombuffer(table.value, np.uint8), words_and_ends(some)
-        times = Counter({(b"", 0): len(words) - words.count(_PART_END)})
+        yield rows(group, 0, {b"": len(words) - words.count(_PART_END)})
         for n, keys in phrase_keys(words, _Hashes(), group, max_words):
             at = keys >> np.uint64(64 - table_bits)
             starts = np.flatnonzero((keys != 0) & (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1)).tolist()
-            found = Counter([words[i] for i in starts] if n == 1 else [b" ".join(words[i : i + n]) for i in starts])
-            times.update({(phrase, n): k for phrase, k in found.items()})
-        phrases, sizes = zip(*times, strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array([group] * len(phrases)), pa.array([p.decode() for p in phrases]), pa.array(sizes, pa.int32()), pa.array(times.values(), pa.int64())], names=["group", "phrase", "words", "n"])
+            yield rows(group, n, Counter([words[i] for i in starts] if n == 1 else [b" ".join(words[i : i + n]) for i in starts]))
 
-    counted = texts.mapInArrow(_by_group(count), "group string, phrase string, words int, n bigint")
+    def rows(group: str, n: int, times: dict[bytes, int]) -> pa.RecordBatch:
+        phrases = pa.array(times.keys(), pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([pa.array([group] * len(times), pa.string()), phrases, pa.array([n] * len(times), pa.int32()), pa.array(times.values(), pa.int64())], names=["group", "phrase", "words", "n"])
+
+    counted = texts.mapInArrow(_by_group(count, 4_000_000), "group string, phrase string, words int, n bigint")
     return counted.groupBy("group", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0))
 
 
