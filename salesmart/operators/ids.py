@@ -43,6 +43,20 @@ def _part() -> Column:
     return F.shiftright(F.col(_TAG), _ROW_BITS)
 
 
+def _row() -> Column:
+    return F.col(_TAG).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+
+
+def _unless_too_long(offset: Column) -> Column:
+    """``offset``, or a failed job where a partition has more rows than the tag can tell apart.
+
+    Such rows carry tags of the next partition, where some tags then occur twice.
+    """
+    whole = F.max(_row()) - F.min(_row()) + 1 == F.count(F.lit(1))
+    problem = F.raise_error(F.lit(f"more than 2^{_ROW_BITS} rows in one partition: number with more partitions"))
+    return F.when(whole, offset).otherwise(problem.cast("bigint"))
+
+
 def assign_dense_ids(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -64,9 +78,9 @@ def assign_dense_ids(
         assert (first if isinstance(first, str) else None) == within, "order must start with the within column"
     tagged = _tagged(df, order, num_partitions)
     groups = [within] if within else []
-    local = F.col(_TAG).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    local = _row()
     sizes = tagged.groupBy(_part().alias("_part"), *groups).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(local).alias("_first")
+        _unless_too_long(F.count(F.lit(1))).alias("_rows"), F.min(local).alias("_first")
     )
     running = Window.partitionBy(*groups).orderBy("_part") if groups else Window.orderBy("_part")
     offsets = sizes.select(
@@ -94,7 +108,7 @@ def running_offsets(
     gets ``offset + 1``, without sorting the items themselves.
     """
     tagged = _tagged(df, order, num_partitions)
-    totals = tagged.groupBy(_part().alias("_part")).agg(F.sum(weight).alias("_weight"))
+    totals = tagged.groupBy(_part().alias("_part")).agg(_unless_too_long(F.sum(weight)).alias("_weight"))
     offsets = totals.select(
         "_part", (F.sum("_weight").over(Window.orderBy("_part")) - F.col("_weight")).alias("_offset")
     )

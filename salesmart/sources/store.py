@@ -3,22 +3,28 @@
 Each write goes to a fresh folder ``<root>/<table>/<version>``; only when every
 table of a commit is fully written is a new manifest version added under
 ``<root>/_manifest/v=<n>`` (n grows with time, so a folder left by a stopped
-commit is never reused), listing the folder that now holds each table. A
+commit is never reused), listing the folders that now hold each table. A
 reader takes the highest manifest version, so it sees every table of a commit
 or none of them: a run stopped midway leaves the previous tables in force and
 nothing that looks complete. The manifest is itself a tiny Spark JSON dataset,
 committed by Spark's output committer, so no file-system calls are needed.
 
+A table can grow by a folder without being written again (``commit`` with
+``extend``), and tables that lie elsewhere can be taken in where they are
+(``adopt``).
+
 Older table folders are kept; nothing is deleted.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +37,16 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("schema", T.StringType()),
-        T.StructField("v", T.LongType()),
     ]
 )
 
-# One table in a manifest: its folder, its row count and its schema as JSON
-# (so that reading it back needs no schema inference).
-Entry = tuple[str, int, str]
+# One table in a manifest: for each of its folders the path, the row count and
+# the schema as JSON (so that reading it back needs no schema inference).
+Entry = tuple[tuple[str, int, str], ...]
+
+
+def row_count(entry: Entry) -> int:
+    return sum(rows for _, rows, _ in entry)
 
 
 class TableStore:
@@ -52,20 +61,23 @@ class TableStore:
         return f"{self.root}/_manifest"
 
     def _entries(self) -> tuple[int, dict[str, Entry]]:
-        """(latest version, table -> (folder, rows, schema)); (0, {}) when nothing was committed yet."""
+        """(latest version, table -> its folders); (0, {}) when nothing was committed yet."""
         try:
-            rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest_dir).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            files = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest_dir).inputFiles()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return 0, {}
             raise
-        if not rows:
+        latest = max((int(v) for v in re.findall(r"/v=(\d+)/", "\n".join(files))), default=0)
+        if not latest:
             return 0, {}
-        latest = max(r["v"] for r in rows)
-        return latest, {r["table"]: (r["path"], r["rows"], r["schema"]) for r in rows if r["v"] == latest}
+        entries: dict[str, Entry] = {}
+        for r in self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self._manifest_dir}/v={latest}").collect():
+            entries[r["table"]] = (*entries.get(r["table"], ()), (r["path"], r["rows"], r["schema"]))
+        return latest, entries
 
     def manifest(self) -> dict[str, Entry]:
-        """Table name -> (folder, rows, schema) of the latest committed manifest; empty when none exists."""
+        """Table name -> its folders in the latest committed manifest; empty when none exists."""
         return self._entries()[1]
 
     def has(self, *names: str) -> bool:
@@ -81,20 +93,19 @@ class TableStore:
 
     def read_entry(self, entry: Entry) -> DataFrame:
         """The table an entry of ``manifest`` or ``stage`` names, read with its recorded schema."""
-        path, _, schema = entry
+        schema = entry[0][2]
         reader = self.spark.read
         if schema:
             reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
-        return reader.parquet(path)
+        return reader.parquet(*[path for path, _, _ in entry])
 
     def _write_one(self, name: str, df: DataFrame) -> Entry:
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        schema = df.schema.json()
-        return path, self.spark.read.schema(df.schema).parquet(path).count(), schema
+        return ((path, self.spark.read.schema(df.schema).parquet(path).count(), df.schema.json()),)
 
     def stage(self, tables: dict[str, DataFrame], parallel: int = 8) -> dict[str, Entry]:
-        """Write every table to a fresh folder without committing it; returns name -> (folder, rows, schema).
+        """Write every table to a fresh folder without committing it; returns name -> entry.
 
         The tables are written as concurrent Spark jobs (up to ``parallel`` at a
         time), so small tables do not wait for each other. Staged folders can be
@@ -106,15 +117,25 @@ class TableStore:
             futures = {name: pool.submit(self._write_one, name, df) for name, df in tables.items()}
         return {name: f.result() for name, f in futures.items()}
 
-    def commit(self, staged: dict[str, Entry]) -> dict[str, int]:
-        """Make staged folders current in one new manifest version; other tables keep theirs."""
+    def commit(self, staged: dict[str, Entry], extend: bool = False) -> dict[str, int]:
+        """Make staged folders current in one new manifest version; other tables keep theirs.
+
+        With ``extend`` a staged folder is added to those its table has, so the
+        rows stored before stay as they are and are not written again. Returns
+        the rows of the staged folders.
+        """
         latest, current = self._entries()
-        entries = {**current, **staged}
+        entries = {**current, **{name: (*(current.get(name, ()) if extend else ()), *e) for name, e in staged.items()}}
         version = max(latest + 1, int(time.time() * 1000))
-        rows = [(name, path, n, schema) for name, (path, n, schema) in sorted(entries.items())]
+        rows = [(name, *folder) for name, entry in sorted(entries.items()) for folder in entry]
         manifest = literal_frame(self.spark, rows, "table string, path string, rows bigint, schema string")
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self._manifest_dir}/v={version}")
-        return {name: n for name, (_, n, _) in staged.items()}
+        return {name: row_count(entry) for name, entry in staged.items()}
+
+    def adopt(self, paths: dict[str, str]) -> dict[str, int]:
+        """Make Parquet data that lies elsewhere the content of tables, without copying it."""
+        found = {name: self.spark.read.parquet(path) for name, path in paths.items()}
+        return self.commit({name: ((paths[name], df.count(), df.schema.json()),) for name, df in found.items()})
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, int]:
         """Write every table to a fresh folder, then commit them in one manifest version.

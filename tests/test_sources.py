@@ -11,11 +11,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators import ids
 from salesmart.plans import export as X
-from salesmart.sources.csv_files import read_flat_csv, scan_csv_view, sink_flat_csv
+from salesmart.sources.csv_files import current_csv, read_csv, scan_csv_view, sink_flat_csv, write_csv
 from salesmart.sources.export_files import scan_packed_tsv, scan_quoted_tsv
 from salesmart.sources.jdbc import scan_jdbc
 from salesmart.sources.store import TableStore
+from salesmart.sources.text_files import read_numbered_lines
 from salesmart.tables import EXPORT_FIELDS, EXPORT_LINES_SCHEMA, FLAT_SCHEMA, TABLE_SCHEMAS, read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_duckdb, assert_same_rows
@@ -129,7 +131,8 @@ def test_flat_csv_round_trip(spark):
     flat = _odd_flat(spark)
     path = os.path.join(_fresh("salesmart-csv-"), "out")
     assert sink_flat_csv(flat, path).first()["rows"] == 4
-    back = read_flat_csv(spark, path)
+    path = current_csv(spark, path)
+    back = read_csv(spark, path, line_breaks=True)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, flat.collect()), key=repr)
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert text.startswith(",".join(FLAT_SCHEMA.fieldNames())) or "customer_name,address" in text
@@ -140,7 +143,7 @@ def test_flat_csv_round_trip_real_table(spark, sf01):
     flat = read_table(spark, sf01, "flat_orders")
     path = os.path.join(_fresh("salesmart-csv-"), "out")
     assert sink_flat_csv(flat, path).first()["rows"] == flat.count()
-    assert_same_rows([tuple(r) for r in read_flat_csv(spark, path).collect()], [tuple(r) for r in flat.collect()])
+    assert_same_rows([tuple(r) for r in read_csv(spark, current_csv(spark, path)).collect()], [tuple(r) for r in flat.collect()])
 
 
 def test_scan_csv_view_skips_blank_lines(spark):
@@ -150,13 +153,64 @@ def test_scan_csv_view_skips_blank_lines(spark):
         fh.write('Ada Lovelace,"1, Main",London,UK,Europe,Lamp,Home,,2.5,3,2024-01-31\n\n')
         fh.write('Bo Li,,,UK,Europe,Desk,Office,"multi\nline",1.0,1,2019-01-01\n')
         fh.write("\n")
-    view = scan_csv_view(spark, folder, "csv_view_test")
+    view = scan_csv_view(spark, folder, "csv_view_test", line_breaks=True)
     rows = spark.sql("SELECT * FROM csv_view_test ORDER BY customer_name").collect()
     assert len(rows) == 2 and view.count() == 2
     assert rows[0]["product_category_description"] is None and rows[0]["address"] == "1, Main"
     assert rows[1]["address"] is None and rows[1]["product_category_description"] == "multi\nline"
 
 
+def test_failed_csv_export_leaves_the_earlier_one(spark):
+    path = os.path.join(_fresh("salesmart-csv-"), "out")
+    with pytest.raises(FileNotFoundError):
+        current_csv(spark, path)
+    assert write_csv(spark.range(5), path) == 5
+    failing = spark.range(9).select(F.when(F.col("id") == 7, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="boom"):
+        write_csv(failing, path)
+    assert read_csv(spark, current_csv(spark, path), spark.range(1).schema).count() == 5
+    assert write_csv(spark.range(2), path) == 2
+    assert read_csv(spark, current_csv(spark, path), spark.range(1).schema).count() == 2
+
+
+def test_numbered_lines_do_not_depend_on_splits(spark):
+    # Made-up text files: long and short lines, blank ones, carriage returns, no line feed at the end, no line at all.
+    texts = {"b.txt": "".join(f"line {i} {'é' * (i % 90)}\r\n" for i in range(3000)), "a b+c%.txt": "one\n\nthree", "c/d.txt": "x\n\n", "empty.txt": ""}
+    folder = _fresh("salesmart-text-")
+    os.mkdir(os.path.join(folder, "c"))
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as file:
+            file.write(text)
+    names = ["a b+c%.txt", "b.txt", "c/d.txt"]
+    wanted = [(i, n, line.rstrip("\r")) for i, name in enumerate(names, 1) for n, line in enumerate(texts[name].removesuffix("\n").split("\n"), 1)]
+    for size in ("128m", "1000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            lines, files = read_numbered_lines(spark, folder)
+            assert sorted(map(tuple, lines.collect())) == wanted
+            assert [r["file_id"] for r in files.orderBy("file_id").collect()] == [1, 2, 3]
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_ids_fail_when_a_partition_is_too_long(spark):
+    rows = spark.range(20).select("id", (F.col("id") % 17).alias(ids._TAG))  # tags that repeat, as past the limit
+    checked = rows.groupBy(ids._part().alias("p")).agg(ids._unless_too_long(F.count("*")).alias("n"))
+    with pytest.raises(Exception, match="rows in one partition"):
+        checked.collect()
+
+
+def test_table_store_grows_and_adopts(spark):
+    root = _fresh("salesmart-store-")
+    spark.range(4).write.parquet(f"{root}/elsewhere")
+    store = TableStore(spark, f"{root}/store")
+    assert store.adopt({"a": f"{root}/elsewhere"}) == {"a": 4}
+    assert store.commit(store.stage({"a": spark.range(10, 13)}), extend=True) == {"a": 3}
+    assert sorted(r["id"] for r in store.read("a").collect()) == [0, 1, 2, 3, 10, 11, 12]
+    store.write("a", spark.range(1))
+    assert store.read("a").count() == 1
+
+
 def test_table_store_replaces_whole_tables(spark):
     store = TableStore(spark, _fresh("salesmart-store-"))
     assert not store.has("a")
