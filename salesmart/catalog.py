@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.ids import assign_dense_ids as _dense_ids
 from salesmart.operators.lists import spread, zip_explode as _zip_explode
-from salesmart.plans import adhoc, approx, export, flat_reports, flatten, jobs, normalize, quality, reports
+from salesmart.plans import adhoc, approx, delivery, export, flat_reports, flatten, forecast, jobs, normalize, quality, reports
 from salesmart.session import checkpoint_root, ensure_checkpointing
 from salesmart.sources.csv_files import sink_flat_csv as _sink_flat_csv
 from salesmart.sources.store import TableStore
 from salesmart.sources import export_files
 from salesmart.streaming import jobs as streams
+from salesmart.streaming.reports import start_nightly_reports
 from salesmart.tables import SNOWFLAKE_TABLES, load_snowflake, read_table
 
 
@@ -135,6 +136,14 @@ def top_customers_per_country(spark, data_dir):
     return reports.top_customers_per_country(_snowflake(spark, data_dir))
 
 
+def customer_retention(spark, data_dir):
+    return reports.customer_retention(_snowflake(spark, data_dir))
+
+
+def forecast_category_sales(spark, data_dir):
+    return forecast.forecast_category_sales(_snowflake(spark, data_dir))
+
+
 def customer_lifetime_summary(spark, data_dir):
     return reports.customer_lifetime_summary(_snowflake(spark, data_dir))
 
@@ -339,6 +348,14 @@ def materialize_if_missing(spark, data_dir):
     return jobs.materialize_if_missing(_records(spark, data_dir), store)
 
 
+def add_delivery_to_snowflake(spark, data_dir):
+    """Take the stored tables in where they lie, then add the packed records as a delivery."""
+    ensure_checkpointing(spark)
+    store = TableStore(spark, output_dir(spark, "add_delivery_to_snowflake", data_dir))
+    store.adopt({name: f"{data_dir.rstrip('/')}/{name}.parquet" for name in SNOWFLAKE_TABLES})
+    return delivery.add_delivery(_records(spark, data_dir), store)
+
+
 def sink_flat_csv(spark, data_dir):
     return _sink_flat_csv(_flat(spark, data_dir), output_dir(spark, "sink_flat_csv", data_dir))
 
@@ -465,6 +482,14 @@ def stream_monthly_sales_rank(spark, data_dir):
     return store.read("monthly_sales_rank")
 
 
+def stream_nightly_reports(spark, data_dir):
+    out = output_dir(spark, "stream_nightly_reports", data_dir)
+    store, sf = TableStore(spark, f"{out}/store"), _snowflake(spark, data_dir)
+    lines = stream_table(spark, data_dir, "order_detail")
+    start_nightly_reports(lines, sf, store, f"{out}/checkpoint", jobs.name_of_customer(sf, 1)).awaitTermination()
+    return jobs.report_totals(store)
+
+
 def stream_clean_model_replies(spark, data_dir):
     out = output_dir(spark, "stream_clean_model_replies", data_dir)
     replies = stream_table(spark, data_dir, "model_replies")

@@ -102,7 +102,8 @@ def record_set_aside_reason(records: DataFrame) -> Column:
     """Why an export record must be set aside before the load, or null when it can be loaded.
 
     A missing column, a name without a space, a list shorter than the
-    ProductName list, or an unreadable price, quantity or date item.
+    ProductName list, or an unreadable price, quantity or date item. Items past
+    the end of the ProductName list are never loaded, so they are not looked at.
     """
     missing = None
     for f in EXPORT_FIELDS:
@@ -114,16 +115,20 @@ def record_set_aside_reason(records: DataFrame) -> Column:
     for c in lists:
         cond = F.size(split_list(c)) < n
         short = cond if short is None else short | cond
+
+    def loaded(field: str) -> Column:
+        return F.slice(split_list(field), 1, n)
+
     return (
         F.when(missing, F.lit("missing column"))
         .when(F.instr("Name", " ") == 0, F.lit("name without a space"))
         .when(short, F.lit("short list"))
-        .when(F.exists(split_list("ProductUnitPrice"), lambda x: ~x.rlike(DECIMAL_PATTERN)), F.lit("unreadable price"))
+        .when(F.exists(loaded("ProductUnitPrice"), lambda x: ~x.rlike(DECIMAL_PATTERN)), F.lit("unreadable price"))
         .when(
-            F.exists(split_list("QuantityOrderded"), lambda x: ~x.rlike(INTEGER_PATTERN) | x.try_cast("bigint").isNull()),
+            F.exists(loaded("QuantityOrderded"), lambda x: ~x.rlike(INTEGER_PATTERN) | x.try_cast("bigint").isNull()),
             F.lit("unreadable quantity"),
         )
-        .when(F.exists(split_list("OrderDate"), lambda x: ~is_date_text(x)), F.lit("unreadable date"))
+        .when(F.exists(loaded("OrderDate"), lambda x: ~is_date_text(x)), F.lit("unreadable date"))
     )
 
 
@@ -159,10 +164,11 @@ def export_quarantine_report(lines: DataFrame) -> DataFrame:
     return set_aside.groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def load_snowflake_from_export(lines: DataFrame, store: TableStore) -> DataFrame:
+def load_snowflake_from_export(lines: DataFrame, store: TableStore, files: DataFrame | None = None) -> DataFrame:
     """Load export files into the six tables, audit them, replace the stored set and report row counts.
 
-    Short lines and bad records are written to the store's quarantine table.
+    Short lines and bad records are written to the store's quarantine table,
+    with the name of their file where ``files`` (file_id, file) has it.
     The tables are written to fresh folders first and audited from those
     files; only when the audit finds no violation are the six tables and the
     quarantine committed together, so readers see either the previous load or
@@ -171,6 +177,8 @@ def load_snowflake_from_export(lines: DataFrame, store: TableStore) -> DataFrame
     spark = lines.sparkSession
     ensure_checkpointing(spark)
     good, quarantine = split_export_records(lines)
+    if files is not None:
+        quarantine = quarantine.join(files, "file_id", "left").select("file", *quarantine.columns)
     staged = store.stage({**build_tables(good).tables(), "Quarantine": quarantine})
     written = NormalizedTables(*(store.read_entry(staged[name]) for name in TABLE_NAMES))
     problems = check_constraints(written.as_snowflake()).filter(F.col("violations") != 0).collect()

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.frames import literal_frame
 from salesmart.functions.text import full_name
 from salesmart.plans import reports
+from salesmart.plans.export import load_snowflake_from_export
 from salesmart.plans.flatten import flatten_orders
 from salesmart.plans.normalize import TABLE_NAMES, NormalizedTables, build_tables
 from salesmart.session import ensure_checkpointing
 from salesmart.sources.csv_files import sink_flat_csv
-from salesmart.sources.store import TableStore
+from salesmart.sources.store import TableStore, row_count
+from salesmart.sources.text_files import read_numbered_lines
 from salesmart.tables import Snowflake
 
 NIGHTLY_REPORTS = (
@@ -35,21 +40,54 @@ def _counts(spark: SparkSession, counts: dict[str, int], key: str) -> DataFrame:
     return literal_frame(spark, rows, f"{key} string, rows bigint")
 
 
-def nightly_reports(sf: Snowflake, store: TableStore, customer_name: str) -> DataFrame:
+def report_results(sf: Snowflake, customer_name: str | None) -> dict[str, DataFrame]:
+    """Report name -> result of the eleven reports; the two on one customer take ``customer_name``."""
+    named = {"customer_order_lines", "customer_total"}
+    return {n: getattr(reports, n)(sf, customer_name) if n in named else getattr(reports, n)(sf) for n in NIGHTLY_REPORTS}
+
+
+def nightly_reports(sf: Snowflake, store: TableStore, customer_name: str | None) -> DataFrame:
     """Run the eleven reports, replace each stored result as a whole, and return report, rows.
 
-    The reports are written concurrently to fresh folders and committed
+    The order lines are scanned twice: once for their sums by customer and day, which
+    are stored and from which ten reports derive, and once for the lines of one
+    customer. The reports are written concurrently to fresh folders and committed
     together once all are written; a report that fails stops the job and every
     previous result stays in force.
     """
-    spark = sf.order_detail.sparkSession
-    named = {"customer_order_lines", "customer_total"}
-    results = {}
+    staged = store.stage({"day_sums": reports.day_sums(sf)})
+    shared = replace(sf, day_sums=store.read_entry(staged["day_sums"]))
+    results = store.stage(report_results(shared, customer_name))
+    written = store.commit({**staged, **results})
+    return _counts(sf.order_detail.sparkSession, {name: written[name] for name in NIGHTLY_REPORTS}, "report")
+
+
+# The column that a report adds up to one figure: the first of these that it has.
+MEASURES = ("Total", "CountryTotal", "MaxDaysWithoutOrder")
+
+
+def report_totals(store: TableStore) -> DataFrame:
+    """report, rows and total (the sum of the report's measure, null when it has none) of the stored reports."""
+    manifest, totals = store.manifest(), []
     for name in NIGHTLY_REPORTS:
-        fn = getattr(reports, name)
-        results[name] = fn(sf, customer_name) if name in named else fn(sf)
-    written = store.write_all(results)
-    return _counts(spark, written, "report")
+        result = store.read_entry(manifest[name])
+        measure = next(c for c in MEASURES if c in result.columns)
+        total = F.sum(F.col(measure).cast("decimal(38,4)")).cast("double").alias("total")
+        totals.append(result.agg(F.lit(name).alias("report"), F.lit(row_count(manifest[name])).cast("bigint").alias("rows"), total))
+    return reduce(DataFrame.unionByName, totals)
+
+
+def refresh_reports_from_files(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Load a folder of export text files, run the eleven reports on what was stored, and total them.
+
+    The six tables, the quarantine (file, file_id, line_no, reason) and the reports
+    are kept in ``store``; each load replaces the previous one as a whole.
+    """
+    lines, files = read_numbered_lines(spark, folder)
+    load_snowflake_from_export(lines, store, files)
+    stored = stored_snowflake(store)
+    nightly_reports(stored, store, name_of_customer(stored, 1))
+    return report_totals(store)
 
 
 def name_of_customer(sf: Snowflake, customer_id: int) -> str | None:

@@ -75,16 +75,15 @@ def _first_descriptions(records: DataFrame) -> DataFrame:
     return first_seen(items, ["product_category"], [ORDER, "pos"], ["product_category_description"])
 
 
-def dimension_ids(records: DataFrame, tables: set[str]) -> DataFrame:
-    """The natural keys of the requested dimension tables, numbered 1..N per table in one pass.
+def dimension_keys(records: DataFrame, tables: set[str]) -> DataFrame:
+    """The natural keys of the requested dimension tables, with the values that each table keeps.
 
-    Rows: tag (table name), k1, k2, k3 (the sort key), a, b, c (the values the
-    table keeps) and id. Region: k1 = region. Country: k1 = country, a = the
+    Rows: tag (table name), k1, k2, k3 (the sort key), a, b and c (the values the
+    table keeps). Region: k1 = region. Country: k1 = country, a = the
     region of its first record. Customer: k1, k2, k3 = first name, last name,
     record_no; a, b, c = address, city, country. ProductCategory: k1 =
     category, a = first description. Product: k1 = name, a = first category,
-    b = first price text. All key sets share one range partitioning and one
-    checkpoint, instead of one each.
+    b = first price text.
     """
     parts = []
     if "Region" in tables:
@@ -104,24 +103,34 @@ def dimension_ids(records: DataFrame, tables: set[str]) -> DataFrame:
     keys = parts[0]
     for p in parts[1:]:
         keys = keys.unionByName(p)
+    return keys
+
+
+def number_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` with an ``id`` of 1..N per table. All tables share one range partitioning and one checkpoint."""
     return assign_dense_ids(keys, ["tag", "k1", "k2", "k3"], "id", within="tag")
 
 
+def dimension_ids(records: DataFrame, tables: set[str]) -> DataFrame:
+    """The keys of ``dimension_keys``, numbered per table in one pass."""
+    return number_keys(dimension_keys(records, tables))
+
+
 def _of(ids: DataFrame, tag: str) -> DataFrame:
     return ids.filter(F.col("tag") == tag)
 
 
-def _region(ids: DataFrame) -> DataFrame:
+def region_rows(ids: DataFrame) -> DataFrame:
     return _of(ids, "Region").select(F.col("id").alias("RegionID"), F.col("k1").alias("Region"))
 
 
-def _country(ids: DataFrame, regions: DataFrame) -> DataFrame:
+def country_rows(ids: DataFrame, regions: DataFrame) -> DataFrame:
     raw = _of(ids, "Country").select(F.col("id").alias("CountryID"), F.col("k1").alias("Country"),
                                      F.col("a").alias("region"))
     return resolve_keys(raw, regions, "region", "Region", "RegionID", "region").select("CountryID", "Country", "RegionID")
 
 
-def _customer_rows(ids: DataFrame, countries: DataFrame) -> DataFrame:
+def customer_rows(ids: DataFrame, countries: DataFrame) -> DataFrame:
     raw = _of(ids, "Customer").select(
         F.col("id").alias("CustomerID"), F.col("k1").alias("FirstName"), F.col("k2").alias("LastName"),
         F.col("a").alias("Address"), F.col("b").alias("City"), F.col("c").alias("country"),
@@ -130,14 +139,14 @@ def _customer_rows(ids: DataFrame, countries: DataFrame) -> DataFrame:
     return resolve_keys(raw, countries, "country", "Country", "CountryID", "country")
 
 
-def _category(ids: DataFrame) -> DataFrame:
+def category_rows(ids: DataFrame) -> DataFrame:
     return _of(ids, "ProductCategory").select(
         F.col("id").alias("ProductCategoryID"), F.col("k1").alias("ProductCategory"),
         F.col("a").alias("ProductCategoryDescription"),
     )
 
 
-def _product(ids: DataFrame, categories: DataFrame) -> DataFrame:
+def product_rows(ids: DataFrame, categories: DataFrame) -> DataFrame:
     raw = fail_unless(
         _of(ids, "Product"),
         is_decimal_text("b"),
@@ -155,13 +164,13 @@ _CUSTOMER_COLUMNS = ["CustomerID", "FirstName", "LastName", "Address", "City", "
 
 def dim_region(records: DataFrame) -> DataFrame:
     """RegionID, Region: distinct region values numbered by name."""
-    return _region(dimension_ids(records, {"Region"}))
+    return region_rows(dimension_ids(records, {"Region"}))
 
 
 def dim_country(records: DataFrame) -> DataFrame:
     """CountryID, Country, RegionID: distinct countries numbered by name, under their first record's region."""
     ids = dimension_ids(records, {"Region", "Country"})
-    return _country(ids, _region(ids))
+    return country_rows(ids, region_rows(ids))
 
 
 def dim_customer(records: DataFrame) -> DataFrame:
@@ -170,18 +179,18 @@ def dim_customer(records: DataFrame) -> DataFrame:
     Numbered by first name, last name (code-point order), then record order.
     """
     ids = dimension_ids(records, {"Region", "Country", "Customer"})
-    return _customer_rows(ids, _country(ids, _region(ids))).select(*_CUSTOMER_COLUMNS)
+    return customer_rows(ids, country_rows(ids, region_rows(ids))).select(*_CUSTOMER_COLUMNS)
 
 
 def dim_product_category(records: DataFrame) -> DataFrame:
     """ProductCategoryID, ProductCategory, ProductCategoryDescription, numbered by category name."""
-    return _category(dimension_ids(records, {"ProductCategory"}))
+    return category_rows(dimension_ids(records, {"ProductCategory"}))
 
 
 def dim_product(records: DataFrame) -> DataFrame:
     """ProductID, ProductName, ProductUnitPrice, ProductCategoryID: each name's first price and category."""
     ids = dimension_ids(records, {"ProductCategory", "Product"})
-    return _product(ids, _category(ids))
+    return product_rows(ids, category_rows(ids))
 
 
 def fact_order_detail(records: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
@@ -195,8 +204,8 @@ def fact_order_detail(records: DataFrame, customers: DataFrame | None = None, pr
     """
     if customers is None or products is None:
         ids = dimension_ids(records, {"Region", "Country", "Customer", "ProductCategory", "Product"})
-        customers = _customer_rows(ids, _country(ids, _region(ids)))
-        products = _product(ids, _category(ids))
+        customers = customer_rows(ids, country_rows(ids, region_rows(ids)))
+        products = product_rows(ids, category_rows(ids))
     line_lists = ["product_name", "quantity_orderded", "order_date"]
     kept = customers.groupBy("name").agg(
         F.max("CustomerID").alias("CustomerID"), F.max_by(ORDER, "CustomerID").alias(ORDER)
@@ -204,8 +213,8 @@ def fact_order_detail(records: DataFrame, customers: DataFrame | None = None, pr
     lengths = records.select(ORDER, zipped_length(line_lists).alias("items"))
     sized = kept.join(lengths, ORDER).select(ORDER, "CustomerID", "items")
     offsets = running_offsets(sized, ["CustomerID"], "items", "first_order")
-    lists = records.select(ORDER, *line_lists).join(offsets.select(ORDER, "CustomerID", "first_order"), ORDER)
-    items = zip_explode(spread(lists), line_lists, keep=[ORDER, "CustomerID", "first_order"])
+    lists = spread(records.select(ORDER, *line_lists)).join(offsets.select(ORDER, "CustomerID", "first_order"), ORDER)
+    items = zip_explode(lists, line_lists, keep=[ORDER, "CustomerID", "first_order"])
     checked = fail_unless(
         items,
         is_integer_text("quantity_orderded") & parse_yyyymmdd("order_date").isNotNull(),
@@ -306,12 +315,12 @@ def build_tables(records: DataFrame) -> NormalizedTables:
     instead of recomputing them.
     """
     ids = dimension_ids(records, {"Region", "Country", "Customer", "ProductCategory", "Product"})
-    region = _region(ids)
-    country = _country(ids, region)
-    customers = _customer_rows(ids, country)
+    region = region_rows(ids)
+    country = country_rows(ids, region)
+    customers = customer_rows(ids, country)
     customer = customers.select(*_CUSTOMER_COLUMNS)
-    category = _category(ids)
-    product = _product(ids, category)
+    category = category_rows(ids)
+    product = product_rows(ids, category)
     detail = fact_order_detail(records, customers, product)
     return NormalizedTables(region, country, customer, category, product, detail)
 

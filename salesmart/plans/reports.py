@@ -14,6 +14,8 @@ only where a report says so. Null quantities are skipped by the sums.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +36,33 @@ def priced_lines(sf: Snowflake, *cols: str) -> DataFrame:
     return lines.join(prices, "product_id").withColumn("amount", line_amount())
 
 
+def day_sums(sf: Snowflake) -> DataFrame:
+    """The order lines summed by customer and day: what all reports but the list of lines can start from.
+
+    customer_id, order_date, lines (all), priced (lines whose product exists), S
+    (their exact amount) and R (the sum of their amounts, each rounded to whole
+    units). Sums of several deliveries can be added up again.
+    """
+    lines = sf.order_detail.select("customer_id", "order_date", "product_id", "quantity_ordered")
+    prices = sf.product_dim.select("product_id", "product_unit_price", F.lit(1).alias("known"))
+    joined = lines.join(prices, "product_id", "left").withColumn("amount", line_amount())
+    return joined.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("known").alias("priced"), F.sum("amount").alias("S"),
+        F.sum(F.round("amount", 0)).alias("R"),
+    )
+
+
+def add_day_sums(*parts: DataFrame) -> DataFrame:
+    """Day sums of several deliveries added up."""
+    return reduce(DataFrame.unionByName, parts).groupBy("customer_id", "order_date").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "priced", "S", "R")]
+    )
+
+
 def customer_sums(sf: Snowflake) -> DataFrame:
     """customer_id, S: each customer's exact amount over lines whose product exists."""
+    if sf.day_sums is not None:
+        return sf.day_sums.filter("priced > 0").groupBy("customer_id").agg(F.sum("S").alias("S"))
     return priced_lines(sf, "customer_id").groupBy("customer_id").agg(F.sum("amount").alias("S"))
 
 
@@ -62,12 +89,15 @@ def country_sums(sf: Snowflake) -> DataFrame:
 
 def customer_quarter_sums(sf: Snowflake) -> DataFrame:
     """Year, Quarter, CustomerID, S per calendar quarter and customer (customer need not exist)."""
-    lines = priced_lines(sf, "customer_id", "order_date")
+    if sf.day_sums is None:
+        lines, amount = priced_lines(sf, "customer_id", "order_date"), "amount"
+    else:
+        lines, amount = sf.day_sums.filter("priced > 0"), "S"
     sums = lines.groupBy(
         year_of("order_date").alias("Year"),
         F.quarter("order_date").alias("q"),
         F.col("customer_id").alias("CustomerID"),
-    ).agg(F.sum("amount").alias("S"))
+    ).agg(F.sum(amount).alias("S"))
     return sums.select("Year", quarter_label_of_number("q").alias("Quarter"), "CustomerID", "S")
 
 
@@ -99,7 +129,7 @@ def customer_order_lines(sf: Snowflake, name: str) -> DataFrame:
         lines.join(products, "product_id")
         .orderBy("order_id")
         .select(
-            F.lit(name).alias("Name"),
+            F.lit(name).cast("string").alias("Name"),
             F.col("product_name").alias("ProductName"),
             F.col("order_date").alias("OrderDate"),
             F.col("product_unit_price").alias("ProductUnitPrice"),
@@ -112,14 +142,13 @@ def customer_order_lines(sf: Snowflake, name: str) -> DataFrame:
 def customer_total(sf: Snowflake, name: str) -> DataFrame:
     """One named customer's exact total, rounded to cents; no row if the name or its lines are missing."""
     cid = resolve_customer_name(sf, name)
-    lines = sf.order_detail.filter(F.col("customer_id") == F.lit(cid) if cid is not None else F.lit(False))
-    prices = sf.product_dim.select("product_id", "product_unit_price")
-    return (
-        lines.join(prices, "product_id")
-        .groupBy("customer_id")
-        .agg(F.sum(line_amount()).alias("S"))
-        .select(F.lit(name).alias("Name"), rounded("S", 2).alias("Total"))
-    )
+    asked = F.col("customer_id") == F.lit(cid) if cid is not None else F.lit(False)
+    if sf.day_sums is None:
+        prices = sf.product_dim.select("product_id", "product_unit_price")
+        sums = sf.order_detail.filter(asked).join(prices, "product_id").groupBy("customer_id").agg(F.sum(line_amount()).alias("S"))
+    else:
+        sums = customer_sums(sf).filter(asked)
+    return sums.select(F.lit(name).cast("string").alias("Name"), rounded("S", 2).alias("Total"))
 
 
 def sales_by_customer(sf: Snowflake) -> DataFrame:
@@ -196,8 +225,11 @@ def top_customers_per_quarter(sf: Snowflake, k: int = 5) -> DataFrame:
 
 def monthly_sales_rank(sf: Snowflake) -> DataFrame:
     """Calendar months, all years pooled, ranked by the sum of line amounts each rounded to units."""
-    lines = priced_lines(sf, "order_date")
-    months = lines.groupBy(F.month("order_date").alias("m")).agg(F.sum(F.round("amount", 0)).alias("S"))
+    if sf.day_sums is None:
+        lines, units = priced_lines(sf, "order_date"), F.round("amount", 0)
+    else:
+        lines, units = sf.day_sums.filter("priced > 0"), F.col("R")
+    months = lines.groupBy(F.month("order_date").alias("m")).agg(F.sum(units).alias("S"))
     ranked = rank_desc(months, [], "S", "TotalRank")
     return ranked.orderBy("TotalRank", "m").select(
         month_name_of_number("m").alias("Month"),
@@ -220,9 +252,11 @@ def max_days_without_order(sf: Snowflake) -> DataFrame:
     days give the gaps; a day with several lines gives a gap of 0. When gaps
     tie, the earliest pair is reported.
     """
-    days = _known_customers(
-        sf, sf.order_detail.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
-    )
+    if sf.day_sums is None:
+        counts = sf.order_detail.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        counts = sf.day_sums.select("customer_id", "order_date", F.col("lines").alias("n"))
+    days = _known_customers(sf, counts)
     w = Window.partitionBy("customer_id").orderBy("order_date")
     prev = F.lag("order_date").over(w)
     gaps = days.select(
@@ -410,3 +444,23 @@ def customer_lifetime_summary(sf: Snowflake) -> DataFrame:
         rounded("S", 2).alias("Total"),
     )
 
+
+def customer_retention(sf: Snowflake) -> DataFrame:
+    """How many customers who first ordered in one month order again in each later month.
+
+    One row per month of first order and number of months since, where at least one
+    of those customers is active. A customer's months are gathered map-side into one
+    set, which the calendar bounds, so repeated lines and large customers cost nothing.
+    """
+    month = 12 * F.year("order_date") + F.month("order_date") - 1
+    active = sf.order_detail.groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    since = active.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counts = since.groupBy("cohort", (F.col("month") - F.col("cohort")).alias("since")).agg(F.count(F.lit(1)).alias("active"))
+    everyone = F.max("active").over(Window.partitionBy("cohort"))  # in the first month all are active
+    return counts.select(
+        F.expr("make_date(cohort DIV 12, cohort % 12 + 1, 1)").alias("CohortMonth"),
+        F.col("since").cast("bigint").alias("MonthsSince"),
+        everyone.alias("CohortCustomers"),
+        F.col("active").alias("ActiveCustomers"),
+        (F.col("active") / everyone).alias("Share"),
+    )

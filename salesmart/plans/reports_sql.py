@@ -201,3 +201,12 @@ JOIN product_dim p ON p.product_id = o.product_id
 JOIN customer_dim c ON c.customer_id = o.customer_id
 GROUP BY c.customer_id, c.first_name, c.last_name
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m FROM order_detail),
+     firsts AS (SELECT customer_id, min(m) AS cohort FROM active GROUP BY customer_id),
+     sizes AS (SELECT cohort, count(*) AS n FROM firsts GROUP BY cohort)
+SELECT CAST(f.cohort AS DATE) AS CohortMonth, date_diff('month', f.cohort, a.m) AS MonthsSince, s.n AS CohortCustomers,
+       count(*) AS ActiveCustomers, count(*) / s.n AS Share
+FROM active a JOIN firsts f USING (customer_id) JOIN sizes s ON s.cohort = f.cohort
+GROUP BY f.cohort, a.m, s.n"""

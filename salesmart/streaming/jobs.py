@@ -54,7 +54,7 @@ def keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER_CONF, _DISK_STATE_PROVIDER)
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def start_trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval or "30 seconds")
@@ -120,7 +120,7 @@ def start_export_to_flat(
         flat_or_set_aside(lines, first_lines).write.parquet(f"{target}/batch_id={batch_id}/attempt={time.time_ns()}")
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return start_trigger(writer, available_now, interval).start()
 
 
 def read_export_to_flat(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
@@ -179,7 +179,7 @@ def start_sales_by_region(
     writer = sums.writeStream.outputMode("complete").foreachBatch(
         _snapshot_writer(store, "sales_by_region", finish)
     ).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return start_trigger(writer, available_now, interval).start()
 
 
 def start_monthly_sales_rank(
@@ -211,7 +211,7 @@ def start_monthly_sales_rank(
     writer = sums.writeStream.outputMode("complete").foreachBatch(
         _snapshot_writer(store, "monthly_sales_rank", finish)
     ).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return start_trigger(writer, available_now, interval).start()
 
 
 # ---------------------------------------------------------------- model replies
@@ -238,4 +238,4 @@ def start_clean_model_replies(
     writer = cleaned.writeStream.outputMode("append").format("parquet").option("path", sink).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now, interval).start()
+    return start_trigger(writer, available_now, interval).start()

@@ -142,7 +142,8 @@ class Snowflake:
     last_name, address, city, country_id), product_dim(product_id,
     product_name, product_unit_price, product_category_id) and
     order_detail(order_id, customer_id, product_id, order_date,
-    quantity_ordered).
+    quantity_ordered). ``day_sums`` may hold the order lines already summed by
+    customer and day (see ``reports.day_sums``); reports then start from it.
     """
 
     region_dim: DataFrame
@@ -151,6 +152,7 @@ class Snowflake:
     customer_dim: DataFrame
     product_dim: DataFrame
     order_detail: DataFrame
+    day_sums: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SNOWFLAKE_TABLES}

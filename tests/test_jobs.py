@@ -109,8 +109,8 @@ def python_export_records(lines: list[tuple]) -> tuple[list[dict], int]:
                 lists = ["ProductCategory", "ProductCategoryDescription", "ProductUnitPrice", "QuantityOrderded", "OrderDate"]
                 ok = all(len(rec[c].split(";")) >= k for c in lists)
             if ok:
-                ok = all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", x) for x in rec["ProductUnitPrice"].split(";"))
-                ok = ok and all(re.fullmatch(r"[+-]?[0-9]+", x) for x in rec["QuantityOrderded"].split(";"))
+                ok = all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", x) for x in rec["ProductUnitPrice"].split(";")[:k])
+                ok = ok and all(re.fullmatch(r"[+-]?[0-9]+", x) for x in rec["QuantityOrderded"].split(";")[:k])
 
                 def valid(x):
                     try:
@@ -118,7 +118,7 @@ def python_export_records(lines: list[tuple]) -> tuple[list[dict], int]:
                     except ValueError:
                         return False
 
-                ok = ok and all(valid(x) for x in rec["OrderDate"].split(";"))
+                ok = ok and all(valid(x) for x in rec["OrderDate"].split(";")[:k])
             if not ok:
                 rejected += 1
                 continue
