@@ -21,17 +21,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import text_of
+from salesmart.llm.words import text_of, unused
 
+#: Attributes up to the end of a tag; a quoted value may hold ">".
+_ATTRIBUTES = r"""(?:[^"'>]++|"[^"]{0,65535}+"|'[^']{0,65535}+'|["'])*+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|select|button|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea)\b{_ATTRIBUTES}(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][\w:-]*)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+_CLASS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements inside a line of text; all others begin a new block.
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements and whole class names that are never part of an article, wherever they stand.
-_ASIDE = set("nav header footer aside form menu dialog head".split())
+_ASIDE = set("nav header footer aside form menu dialog head select button svg".split())
 _ASIDE_CLASS = re.compile(
     r"(?:(?:site|cookie|social|related)[_-])?"
     r"(?:ads?|advert\w*|banner|sidebar|comments?|respond|notices?|cookies?|consent|menu|nav\w*|breadcrumbs?|promo\w*|related|share|social|newsletter|subscribe|popup|footer|header)"
@@ -39,16 +41,21 @@ _ASIDE_CLASS = re.compile(
 #: Elements that hold content: no class name makes them, or what they stand in, an aside.
 _CONTENT = set("html body main article".split())
 _SPACE = re.compile(r"\s+")
+#: Weights that every task may hold at once, about 20 MB.
+SHARED_WEIGHTS = 200_000
 
 
 def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
     """(text, element, is_aside, begins_block) for each run of text, and ("", element, ...) for each tag.
 
-    ``element`` names the innermost block element with its class. Unclosed elements end with their parent.
+    ``element`` names the innermost block element with its class. Unclosed elements end
+    with their parent; as it is not known what belongs to them, they make no more than
+    their first text an aside.
     """
     found: list[tuple[str, str, int, bool]] = []  # with the number of an element in place of is_aside
-    parents, by_name, by_class, holds_content = [0], [False], [False], [True]
+    parents, by_name, by_class, holds_content, closed = [0], [False], [False], [True], [True]
     stack: list[tuple[str, str, int]] = [("", "", 0)]
+    still_open: Counter = Counter()
     at, fresh = 0, True
     for m in _MARKUP.finditer(page):
         if m.start() > at:
@@ -62,33 +69,48 @@ def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
             continue
         fresh = True
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name) if still_open[name] else 0
             key = stack[depth][1] if depth else name
             found.append(("", "/" + key, stack[depth or -1][2], True))
-            del stack[depth or len(stack) :]
+            if depth:
+                closed[stack[depth][2]] = True
+                still_open.subtract(s[0] for s in stack[depth:])
+                del stack[depth:]
             continue
-        label = _CLASS.search(m[4])
-        key = f"{name}.{label[1].strip().lower()}" if label and label[1].strip() else name
+        labels = {kind.lower(): (a or b or c).lower().split() for kind, a, b, c in reversed(_CLASS.findall(m[4]))}
+        label = next((" ".join(labels[kind]) for kind in ("class", "id", "role") if labels.get(kind)), "")
+        key = f"{name}.{label}" if label else name
         if name in ("p", "li", "tr", "td", "dt", "dd", "option") and stack[-1][0] == name:
-            stack.pop()
+            closed[stack.pop()[2]] = True
+            still_open[name] -= 1
         element = len(parents)
         parents.append(stack[-1][2])
         by_name.append(name in _ASIDE)
-        by_class.append(bool(label and any(_ASIDE_CLASS.fullmatch(c) for c in label[1].split())))
+        by_class.append(any(_ASIDE_CLASS.fullmatch(c) for names in labels.values() for c in names))
+        closed.append(name in _VOID or m[4].endswith("/"))
         holds_content.append(name in _CONTENT)
         holder = parents[element]
         while name in _CONTENT and not holds_content[holder]:
             holds_content[holder] = True
             holder = parents[holder]
         found.append(("", key, element, True))
-        if name not in _VOID and not m[4].endswith("/"):
+        if not closed[element]:
             stack.append((name, key, element))
+            still_open[name] += 1
     if at < len(page):
         found.append((page[at:], *stack[-1][1:], fresh))
-    aside = [False]
+    aside, first_text = [False], set()
     for i in range(1, len(parents)):
-        aside.append(aside[parents[i]] or by_name[i] or (by_class[i] and not holds_content[i]))
-    return [(text, key, aside[element], begins) for text, key, element, begins in found]
+        own = by_name[i] or (by_class[i] and not holds_content[i])
+        aside.append(aside[parents[i]] or (own and closed[i]))
+        if own and not closed[i]:
+            first_text.add(i)
+    tokens = []
+    for text, key, element, begins in found:
+        tokens.append((text, key, aside[element] or element in first_text, begins))
+        if text:
+            first_text.discard(element)
+    return tokens
 
 
 def _marked(tokens: list) -> tuple[int, int] | None:
@@ -119,8 +141,8 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> DataFrame:
     return sums.select("word", "element", F.expr("ln((inside + 0.5D) / (outside + 0.5D))").alias("odds"))
 
 
-def weights_by_page(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """_page, the MD5 of a page, and _weights, the weights of the elements that it has."""
+def weights_by_page(pages: DataFrame, weights: DataFrame, html_col: str = "html") -> DataFrame:
+    """_page, the MD5 of a page, and _weights, those of ``weights`` that are for its elements."""
 
     def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -129,7 +151,7 @@ def weights_by_page(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     read = pages.select(F.md5(text_of(html_col)).alias("_page"), text_of(html_col).alias("page"))
     own = read.mapInPandas(elements, "_page string, word boolean, element string").distinct()
-    weighed = own.join(learn_weights(pages, html_col), ["word", "element"])
+    weighed = own.join(weights, ["word", "element"])
     return weighed.groupBy("_page").agg(F.collect_list(F.struct("word", "element", "odds")).alias("_weights"))
 
 
@@ -160,15 +182,34 @@ def extract(page: str, weights: dict[tuple[bool, str], float]) -> str:
     return "\n".join(b for b in cleaned if b)
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
-    """``pages`` with the main text of each page in ``name``. Null and empty pages give an empty text."""
+def extract_main_text(pages: DataFrame, html_col: str = "html", name: str = "text", shared_weights: int = SHARED_WEIGHTS) -> DataFrame:
+    """``pages`` with the main text of each page in ``name``. Null and empty pages give an empty text.
+
+    Rows stay as they are, repeated ones too; a column already called ``name`` is
+    replaced. Only elements that mostly lie outside the content have a say. If they are
+    no more than ``shared_weights``, every task gets them all; otherwise each page is
+    joined with its own, which gives the same texts but moves the pages.
+    """
+    weights = learn_weights(pages, html_col).where("odds < 0").checkpoint()
+    some = weights.limit(shared_weights + 1).collect()
+    if len(some) <= shared_weights:
+        known = {(word, element): odds for word, element, odds in some}
+
+        @F.pandas_udf("string")
+        def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                yield batch.map(lambda page: extract(page, known))
+
+        return pages.withColumn(name, text(text_of(html_col)))
 
     @F.pandas_udf("string")
-    def text(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def text_by_own(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for batch in batches:
             rows = zip(*batch, strict=True)
             yield pd.Series([extract(page, {} if odds is None else dict(zip(zip(words, elements), odds))) for page, words, elements, odds in rows], dtype=object)
 
-    keyed = pages.withColumn("_page", F.md5(text_of(html_col))).join(weights_by_page(pages, html_col), "_page", "left")
-    own = [F.col(f"_weights.{c}") for c in ("word", "element", "odds")]
-    return keyed.withColumn(name, text(text_of(html_col), *own)).drop("_page", "_weights")
+    key, found = unused([*pages.columns, name], "page_key"), unused([*pages.columns, name], "page_weights")
+    own = weights_by_page(pages, weights, html_col).select(F.col("_page").alias(key), F.col("_weights").alias(found))
+    keyed = pages.withColumn(key, F.md5(text_of(html_col))).join(own, key, "left")
+    parts = [F.col(f"{found}.{c}") for c in ("word", "element", "odds")]
+    return keyed.withColumn(name, text_by_own(text_of(html_col), *parts)).drop(key, found)

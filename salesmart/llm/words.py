@@ -23,6 +23,14 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, BLANKS), "")
 
 
+def unused(columns: list[str], name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from all ``columns``, whatever their case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once and uses it as ``name`` in ``body``."""
     return f"element_at(transform(array({value}), {name} -> {body}), 1)"
