@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import SHINGLE_WORDS, split_words, text_of, window_hashes
+from salesmart.llm.words import SHINGLE_WORDS, split_words, text_of, unused, window_hashes
 
 MIN_CONTAINMENT = 0.8
 #: Shingles of benchmark items that one broadcast holds: 8 bytes each, and as much again for the sketch.
@@ -45,6 +45,17 @@ def with_shingles(df: DataFrame, text_col: str, keep: dict[str, str]) -> DataFra
     return hashed.select(*keep, F.array_distinct(whole).alias("shingles"))
 
 
+def _short_leaks(read: DataFrame, short: DataFrame, width: int) -> DataFrame:
+    """Documents that hold an item of ``width`` words, fewer than a shingle has, as a whole."""
+
+    def runs(df: DataFrame, *keep: str) -> DataFrame:
+        hashed = df.select(*keep, F.transform(split_words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+        return hashed.select(*keep, F.explode(F.array_distinct(window_hashes("hashes", width))).alias("run"))
+
+    found = runs(read, "doc_id", "text_key").join(runs(short.where(F.col("n") == width), "item_id"), "run")
+    return found.select("doc_id", "text_key", "item_id", F.lit(1).alias("needed"), F.lit(1).alias("shared"), F.lit(1.0).alias("containment"))
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -59,10 +70,14 @@ def find_leaks(
 
     ``text_key`` is the MD5 of the document's text, which tells apart documents
     that share an id. Repeated rows give one pair. Null texts and texts without
-    words match nothing; null ids are kept as they are. Empty tables give no rows.
+    words match nothing; null ids are kept as they are. Empty tables give no rows. An
+    item of fewer words than a shingle has must occur as a whole.
     """
+    named = items.select(F.col(item_id).alias("item_id"), text_of(item_text).alias("text"))
+    short = named.withColumn("n", F.size(split_words(F.col("text")))).where(F.col("n").between(1, SHINGLE_WORDS - 1)).checkpoint()
+    widths = [r["n"] for r in short.select("n").distinct().collect()]  # fewer than a shingle has words
     sized = (
-        with_shingles(items, item_text, {"item_id": item_id})
+        with_shingles(named.where(F.size(split_words(F.col("text"))) >= SHINGLE_WORDS), "text", {"item_id": "item_id"})
         .checkpoint()
         .where(F.size("shingles") > 0)
         .distinct()
@@ -71,8 +86,8 @@ def find_leaks(
     )
     total = sized.agg(F.sum(F.size("shingles"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_shingles))
-    read = docs.withColumn("_text_key", F.md5(text_of(text)))
-    shingled = with_shingles(read, text, {"doc_id": doc_id, "text_key": "_text_key"})
+    read = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"), F.md5(text_of(text)).alias("text_key"))
+    shingled = with_shingles(read, "text", {"doc_id": "doc_id", "text_key": "text_key"})
 
     def block(k: int) -> DataFrame:
         part = sized.where(F.pmod("ref", F.lit(blocks)) == k)
@@ -88,12 +103,13 @@ def find_leaks(
             .where(F.col("shared") >= F.col("needed"))
         )
 
-    pairs = reduce(DataFrame.unionByName, [block(k) for k in range(blocks)])
+    pairs = reduce(DataFrame.unionByName, [block(k) for k in range(blocks)] + [_short_leaks(read, short, n) for n in widths])
     return pairs.groupBy("doc_id", "item_id", "text_key").agg(F.max("containment").alias("containment")).select("doc_id", "item_id", "containment", "text_key")
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text", min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``docs`` without the rows whose text contains a benchmark item; other rows stay as they are."""
     leaks = find_leaks(docs.select(F.lit(0).alias("doc_id"), text), items, text=text, min_containment=min_containment)
-    keyed = docs.withColumn("_text_key", F.md5(text_of(text)))
-    return keyed.join(leaks.select(F.col("text_key").alias("_text_key")).distinct(), "_text_key", "left_anti").select(*docs.columns)
+    key = unused(docs.columns, "text_key")
+    keyed = docs.withColumn(key, F.md5(text_of(text)))
+    return keyed.join(leaks.select(F.col("text_key").alias(key)).distinct(), key, "left_anti").select(*docs.columns)

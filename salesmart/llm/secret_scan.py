@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import let, text_of
+from salesmart.llm.words import let, text_of, unused
 
 SCOPE = 200
 
@@ -115,12 +115,13 @@ def span_list(spans: str) -> Column:
 
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]", scope: int = SCOPE) -> DataFrame:
     """``docs`` with every span of ``scan_secrets`` replaced by ``mark``; other columns, rows and clean texts stay as they are."""
-    keyed = docs.withColumn("_text_key", F.md5(text_of(text)))
+    key, own = unused(docs.columns, "text_key"), unused(docs.columns, "secret_spans")
+    keyed = docs.withColumn(key, F.md5(text_of(text)))
     found = scan_secrets(docs.select(F.lit(0).alias("doc_id"), F.col(text).alias("text")), scope=scope)
-    spans = found.where(F.size("spans") > 0).groupBy(F.col("text_key").alias("_text_key")).agg(F.first("spans").alias("_spans"))
+    spans = found.where(F.size("spans") > 0).groupBy(F.col("text_key").alias(key)).agg(F.first("spans").alias(own))
     piece = f"concat(z.out, substring({text}, z.at + 1, greatest(s.start - z.at, 0)), IF(s.start >= z.at, '{mark}', ''))"
     rebuilt = F.expr(
-        f"aggregate(_spans, named_struct('out', '', 'at', 0), (z, s) -> named_struct('out', {piece}, 'at', greatest(z.at, s.end)), "
+        f"aggregate({own}, named_struct('out', '', 'at', 0), (z, s) -> named_struct('out', {piece}, 'at', greatest(z.at, s.end)), "
         f"z -> concat(z.out, substring({text}, z.at + 1)))")
-    masked = keyed.join(spans, "_text_key", "left").withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(rebuilt))
+    masked = keyed.join(spans, key, "left").withColumn(text, F.when(F.col(own).isNull(), F.col(text)).otherwise(rebuilt))
     return masked.select(*docs.columns)

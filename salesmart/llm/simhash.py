@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.words import text_of
+from salesmart.llm.words import text_of, unused
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -122,7 +122,8 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Of rows that repeat that id one stays. Rows without an id cannot be named, so all of them stay.
     """
     groups = group_near_duplicates(docs.where(F.col(doc_id).isNotNull()), doc_id, text, width, max_bits)
-    chosen = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n")).checkpoint()
-    once = docs.join(chosen.where("_n = 1"), F.col(doc_id) == F.col("_id"), "left_semi")
-    more = docs.join(chosen.where("_n > 1"), F.col(doc_id) == F.col("_id"), "left_semi").dropDuplicates([doc_id])
+    key, copies = unused(docs.columns, "chosen"), unused(docs.columns, "copies")
+    chosen = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias(copies)).checkpoint()
+    once = docs.join(chosen.where(F.col(copies) == 1), F.col(doc_id) == F.col(key), "left_semi")
+    more = docs.join(chosen.where(F.col(copies) > 1), F.col(doc_id) == F.col(key), "left_semi").dropDuplicates([doc_id])
     return once.unionByName(more).unionByName(docs.where(F.col(doc_id).isNull()))

@@ -31,8 +31,10 @@ from salesmart.llm.words import text_of
 #: Documents per class that markers are learned from.
 FIT_ROWS = 3000
 PREFIXES = (4, 5, 6, 7)
-#: Least chance of being toxic with a marker: of one that chance does not explain, and of one that explains further documents.
-SURE, LIKELY = 0.93, 0.7
+#: Least chance of being toxic with a marker: of one that chance does not explain, and of one that explains further documents. One pair is chosen per fit.
+PURITIES = ((0.85, 0.6), (0.9, 0.7), (0.95, 0.7), (0.95, 0.85))
+#: Score from which a text counts as toxic, and how many toxic texts missed weigh as much as one clean text reported.
+TOXIC_FROM, REPORTED_COST = 0.7, 5
 #: Toxic documents that a marker must be in.
 LEAST = 3
 #: Signs and the letters that they are written for.
@@ -156,8 +158,11 @@ def _beyond_chance(toxic: int, clean: int, share: float, tests: int) -> bool:
     return rate > share and n * gap >= np.log(tests / 0.05)
 
 
-def learn_markers(toxic: Iterable[set[str]], clean: Iterable[set[str]], base_rate: float) -> dict[str, float]:
-    """Markers and the chance that a document with one is toxic, from the word beginnings of toxic and clean documents."""
+def learn_markers(toxic: Iterable[set[str]], clean: Iterable[set[str]], base_rate: float, sure: float, likely: float) -> dict[str, float]:
+    """Markers and the chance that a document with one is toxic, from the word beginnings of toxic and clean documents.
+
+    ``sure`` and ``likely`` are the least chances described at ``PURITIES``.
+    """
     index: dict[str, list[int]] = {}
     n_toxic = n_clean = 0
     for found in toxic:
@@ -172,9 +177,9 @@ def learn_markers(toxic: Iterable[set[str]], clean: Iterable[set[str]], base_rat
             among_clean[one] += 1
     weight = (1 - base_rate) / max(1, n_clean) / (base_rate / max(1, n_toxic))  # of a clean row, so that the classes keep their true shares
     chance = {k: (len(v) + base_rate) / (len(v) + weight * among_clean[k] + 1) for k, v in index.items()}
-    good = {k: np.array(v) for k, v in index.items() if chance[k] >= LIKELY}
+    good = {k: np.array(v) for k, v in index.items() if chance[k] >= likely}
     share = n_toxic / max(1, n_toxic + n_clean)
-    markers = {k: chance[k] for k, v in good.items() if chance[k] >= SURE and share < 1 and _beyond_chance(len(v), among_clean[k], share, len(index))}
+    markers = {k: chance[k] for k, v in good.items() if chance[k] >= sure and share < 1 and _beyond_chance(len(v), among_clean[k], share, len(index))}
     open_rows = np.ones(n_toxic, bool)
     for k in markers:
         open_rows[good.pop(k)] = False
@@ -189,19 +194,43 @@ def learn_markers(toxic: Iterable[set[str]], clean: Iterable[set[str]], base_rat
     return markers
 
 
+def combined(markers: dict[str, float], found: Iterable[str], rest: float) -> float:
+    """The chance that a text with the markers ``found`` is toxic; ``rest`` is that of a text without any."""
+    return 1 - (1 - rest) * float(np.prod([1 - markers[m] for m in sorted(found)]))
+
+
+def choose_purities(toxic: list[str], clean: list[str], base_rate: float) -> tuple[float, float]:
+    """The pair of ``PURITIES`` that judges best what it has not learned from: each half of the rows, after learning from the other."""
+
+    def words(rows: list[str]) -> Iterator[set[str]]:
+        return (set(r.split()) for r in rows)
+
+    def cost(pair: tuple[float, float]) -> float:
+        total = 0.0
+        for k in (0, 1):
+            markers = learn_markers(words(toxic[k::2]), words(clean[k::2]), base_rate, *pair)
+            missed, reported = (np.mean([(combined(markers, one & markers.keys(), base_rate / 4) >= TOXIC_FROM) == wrong for one in words(rows[1 - k :: 2])] or [0]) for rows, wrong in ((toxic, False), (clean, True)))
+            total += missed + REPORTED_COST * reported
+        return total
+
+    return min(PURITIES, key=cost)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", name: str = "score", fit_rows: int = FIT_ROWS) -> DataFrame:
     """``docs`` with a column ``name``, the chance that the text is toxic.
 
     ``learn`` says of a label's row whether it may be learned from. Up to
     ``fit_rows`` documents of each class, in the order of a hash of their ids, are
-    used. Null and empty texts get the score of a text without markers. Without
-    toxic labels every text does.
+    used; all that is fitted, how pure a marker must be included, is fitted on them.
+    Null and empty texts get the score of a text without markers. Without toxic
+    labels every text does. Rows stay as they are, repeated ones too; a column
+    already called ``name`` is replaced.
     """
     trigrams = count_trigrams(docs, text)
-    usable = labels.where(learn & F.col(doc_id).isNotNull() & F.col(label).isNotNull()).select(F.col(doc_id).alias("_id"), (F.col(label) == 1).alias("_toxic")).distinct()
-    sizes = {r["_toxic"]: r["n"] for r in usable.groupBy("_toxic").agg(F.count("*").alias("n")).collect()}
+    usable = labels.where(learn & F.col(doc_id).isNotNull() & F.col(label).isNotNull()).select(F.col(doc_id).alias("labelled"), (F.col(label) == 1).alias("toxic")).distinct()
+    sizes = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     base_rate = sizes.get(True, 0) / max(1, sum(sizes.values()))
-    picked = [usable.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(fit_rows) for kind in (True, False)]
+    picked = [usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("labelled"), "labelled").limit(fit_rows) for kind in (True, False)]
     sample = F.broadcast(picked[0].unionAll(picked[1]))  # 2 * fit_rows ids at most
 
     def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,11 +239,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: st
             batch["found"] = [" ".join(sorted(restorer.beginnings(restorer.tokens(t)))) for t in batch.pop("body")]
             yield batch
 
-    read = docs.join(sample, F.col(doc_id) == F.col("_id")).select(F.col("_toxic").alias("toxic"), text_of(text).alias("body")).dropDuplicates()
+    read = docs.select(F.col(doc_id).alias("labelled"), text_of(text).alias("body")).join(sample, "labelled").select("toxic", "body").dropDuplicates()
     found = read.mapInPandas(beginnings, "toxic boolean, found string").checkpoint()
-    toxic, clean = ((set(r["found"].split()) for r in found.where(F.col("toxic") == kind).toLocalIterator()) for kind in (True, False))
-    markers = learn_markers(toxic, clean, base_rate) if sizes.get(True) else {}
-    rest = base_rate / 4
+    # in a fixed order, so that the halves are the same in each run
+    toxic, clean = ([r["found"] for r in found.where(F.col("toxic") == kind).orderBy(F.xxhash64("found"), "found").collect()] for kind in (True, False))
+    markers = {}
+    if toxic:
+        markers = learn_markers((set(r.split()) for r in toxic), (set(r.split()) for r in clean), base_rate, *choose_purities(toxic, clean, base_rate))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -227,6 +258,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: st
 
         for texts in batches:
             found = (restorer.beginnings(filter(telling, restorer.tokens(t))) & markers.keys() for t in texts)
-            yield pd.Series([1 - (1 - rest) * float(np.prod([1 - markers[m] for m in sorted(ms)])) for ms in found], dtype=float)
+            yield pd.Series([combined(markers, ms, base_rate / 4) for ms in found], dtype=float)
 
     return docs.withColumn(name, score(text_of(text)))
