@@ -13,7 +13,7 @@ import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from salesmart.llm.words import text_of
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters from here on may belong to another class in the tokenizer's version of Unicode, so it cuts such texts itself.
 _LATER = re.compile("[԰-\U0010ffff]")
-_KNOWN = 500_000
+_KNOWN = 200_000
 _NEVER = 1 << 31
 #: Bytes of words that are merged together.
 _CELLS = 1 << 18
@@ -102,10 +102,11 @@ class BytePairs:
     """Encodes and decodes as the tokenizer of the file at ``path`` does. Ids of words are remembered."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         letters, ids = byte_letters(), described["model"]["vocab"]
-        pairs = [m if isinstance(m, list) else m.split(" ") for m in described["model"]["merges"]]
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in described["model"]["merges"])
         self.merges = PairMerges([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
         self.first = np.zeros(256, np.int64)
         for letter, byte in letters.items():
@@ -115,10 +116,14 @@ class BytePairs:
         self.bytes_of |= {i: token.encode() for token, i in special.items()}
         self.special = {token: struct.pack("<I", i) for token, i in special.items()}
         self._named = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self._cut = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
+    @cached_property
+    def _cut(self):
+        """How the library itself cuts a text, for the rare texts that need it."""
+        return Tokenizer.from_file(self.path).pre_tokenizer.pre_tokenize_str
+
     def _learn_words(self, words: list[str]) -> None:
         """Remember the ids of new words, merging those of like length together."""
         groups = defaultdict(list)
@@ -165,7 +170,7 @@ class BytePairs:
         return b"".join([found(i, b"") for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
-def _in_slices(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]]:
+def _in_slices(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
     """``texts`` in order, about as many at a time as hold ``characters``."""
     held, size = [], 0
     for text in texts:
