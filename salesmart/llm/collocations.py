@@ -6,7 +6,7 @@ phrase that reaches the least count over all texts does so in one shard at least
 unevenly it is spread, so the union of the shards' phrases lacks none. A second pass
 counts these candidates exactly over all texts.
 
-The first pass ships 64-bit hashes instead of phrases. The second knows its candidates by
+The first pass ships short hashes instead of phrases. The second knows its candidates by
 a bit table of fixed size: what passes by chance is counted too, and then lacks the count.
 """
 
@@ -29,6 +29,7 @@ MIN_COUNT = 10
 SHARDS = 3
 #: Bits of the table of candidates, as a power of two: 16 MB.
 TABLE_BITS = 27
+KEY_BITS = 48
 _PART_END = b"\n"
 _CUTS = bytes.maketrans(b"\t.,;:!?\n\x0b\x0c\r", b" " + 10 * _PART_END)
 
@@ -57,7 +58,8 @@ def phrase_keys(words: list[bytes], hashes: _Hashes, group: str, max_words: int)
             before = keys[: len(following)]
             mixed = (before ^ before >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + following
             keys = np.where((before != 0) & (following != 0), mixed | np.uint64(1), np.uint64(0))
-        yield n, keys ^ keys >> np.uint64(32)
+        # 48 bits are enough to tell candidates apart, and a quarter less to ship
+        yield n, np.where(keys != 0, (keys ^ keys >> np.uint64(32)) >> np.uint64(64 - KEY_BITS) | np.uint64(1), np.uint64(0))
 
 
 def _by_group(work: Callable[[str, list[str]], Iterator[pa.RecordBatch]], characters: int) -> Callable:
@@ -90,7 +92,7 @@ def _candidate_table(texts: DataFrame, max_words: int, min_count: int, shards: i
 
     mined = texts.mapInArrow(_by_group(mine, 8_000_000), "shard int, key bigint, n bigint").repartition("key")
     frequent = mined.groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-min_count // shards))
-    at = F.shiftrightunsigned("key", 64 - table_bits) + 1
+    at = F.shiftright("key", KEY_BITS - table_bits) + 1
     filled = frequent.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
     table = bytearray(1 << table_bits - 3)
     for bucket, bits in filled.collect():  # 4 KB each, 2 ** table_bits bits together
@@ -114,7 +116,7 @@ def count_phrases(
         bits, words = np.frombuffer(table.value, np.uint8), words_and_ends(some)
         yield rows(group, 0, {b"": len(words) - words.count(_PART_END)})
         for n, keys in phrase_keys(words, _Hashes(), group, max_words):
-            at = keys >> np.uint64(64 - table_bits)
+            at = keys >> np.uint64(KEY_BITS - table_bits)
             starts = np.flatnonzero((keys != 0) & (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1)).tolist()
             yield rows(group, n, Counter([words[i] for i in starts] if n == 1 else [b" ".join(words[i : i + n]) for i in starts]))
 
