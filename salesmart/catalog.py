@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.ids import assign_dense_ids as _dense_ids
 from salesmart.operators.lists import spread, zip_explode as _zip_explode
-from salesmart.plans import adhoc, approx, delivery, export, flat_reports, flatten, forecast, jobs, normalize, quality, reports
+from salesmart.plans import adhoc, approx, changes, delivery, export, flat_reports, flatten, forecast, jobs, normalize, quality, reports
 from salesmart.session import checkpoint_root, ensure_checkpointing
 from salesmart.sources.csv_files import sink_flat_csv as _sink_flat_csv
 from salesmart.sources.store import TableStore
@@ -140,6 +140,13 @@ def customer_retention(spark, data_dir):
     return reports.customer_retention(_snowflake(spark, data_dir))
 
 
+def sales_cube(spark, data_dir):
+    """The cube, kept as a table that each run replaces."""
+    store = TableStore(spark, output_dir(spark, "sales_cube", data_dir))
+    store.write("sales_cube", reports.sales_cube(_snowflake(spark, data_dir)))
+    return store.read("sales_cube")
+
+
 def forecast_category_sales(spark, data_dir):
     return forecast.forecast_category_sales(_snowflake(spark, data_dir))
 
@@ -348,6 +355,11 @@ def materialize_if_missing(spark, data_dir):
     return jobs.materialize_if_missing(_records(spark, data_dir), store)
 
 
+def apply_order_changes(spark, data_dir):
+    store = TableStore(spark, output_dir(spark, "apply_order_changes", data_dir))
+    return changes.apply_order_changes(read_table(spark, data_dir, "order_detail"), read_table(spark, data_dir, "order_changes"), store)
+
+
 def add_delivery_to_snowflake(spark, data_dir):
     """Take the stored tables in where they lie, then add the packed records as a delivery."""
     ensure_checkpointing(spark)

@@ -464,3 +464,31 @@ def customer_retention(sf: Snowflake) -> DataFrame:
         F.col("active").alias("ActiveCustomers"),
         (F.col("active") / everyone).alias("Share"),
     )
+
+
+def sales_cube(sf: Snowflake) -> DataFrame:
+    """Lines, customers and exact total for every combination of place, category and period, subtotals included.
+
+    A place is a country, a region or everywhere; a period a month, a quarter, a year or
+    all time; columns that a row adds up over are null. Lines are summed per customer,
+    category and month first. Grouping those sums by customer once more makes the
+    distinct customers of each combination a plain count.
+    """
+    month = F.trunc("order_date", "MM").alias("month")
+    products = sf.product_dim.select("product_id", "product_category_id").join(
+        sf.category_dim.select("product_category_id", F.col("product_category").alias("ProductCategory")), "product_category_id"
+    )
+    lines = priced_lines(sf, "customer_id", "order_date").join(products.drop("product_category_id"), "product_id")
+    sums = lines.groupBy("customer_id", "ProductCategory", month).agg(F.count(F.lit(1)).alias("Lines"), F.sum("amount").alias("S"))
+    placed = sums.join(customer_places(sf), "customer_id").select(
+        "customer_id", F.col("region").alias("Region"), F.col("country").alias("Country"), "ProductCategory",
+        year_of("month").alias("Year"), F.quarter("month").cast("bigint").alias("Quarter"), month_of("month").alias("Month"), "Lines", "S",
+    )
+    per_customer = sf.order_detail.sparkSession.sql(
+        """SELECT customer_id, Region, Country, ProductCategory, Year, Quarter, Month, sum(Lines) AS Lines, sum(S) AS S FROM {placed}
+           GROUP BY customer_id, ROLLUP(Region, Country), ROLLUP(ProductCategory), ROLLUP(Year, Quarter, Month)""",
+        placed=placed,
+    )
+    return per_customer.groupBy("Region", "Country", "ProductCategory", "Year", "Quarter", "Month").agg(
+        F.sum("Lines").alias("Lines"), F.count(F.lit(1)).alias("Customers"), F.sum("S").cast("double").alias("Total")
+    )

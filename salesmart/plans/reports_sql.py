@@ -210,3 +210,13 @@ SELECT CAST(f.cohort AS DATE) AS CohortMonth, date_diff('month', f.cohort, a.m)
        count(*) AS ActiveCustomers, count(*) / s.n AS Share
 FROM active a JOIN firsts f USING (customer_id) JOIN sizes s ON s.cohort = f.cohort
 GROUP BY f.cohort, a.m, s.n"""
+
+SALES_CUBE_SQL = """
+SELECT r.region AS Region, c.country AS Country, k.product_category AS ProductCategory, year(o.order_date) AS Year,
+       quarter(o.order_date) AS Quarter, month(o.order_date) AS Month, count(*) AS Lines,
+       count(DISTINCT o.customer_id) AS Customers,
+       CAST(sum(CAST(p.product_unit_price AS DECIMAL(18, 4)) * o.quantity_ordered) AS DOUBLE) AS Total
+FROM order_detail o JOIN product_dim p USING (product_id) JOIN category_dim k USING (product_category_id)
+     JOIN customer_dim u USING (customer_id) JOIN country_dim c USING (country_id) JOIN region_dim r USING (region_id)
+GROUP BY ROLLUP (r.region, c.country), ROLLUP (k.product_category),
+         ROLLUP (year(o.order_date), quarter(o.order_date), month(o.order_date))"""

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import jobs, reports, reports_sql
+from salesmart.plans.changes import APPLY_ORDER_CHANGES_SQL, apply_order_changes
 from salesmart.plans.compare import compare_reports, table_changes
 from salesmart.plans.delivery import add_delivery
 from salesmart.plans.export import load_snowflake_from_export
@@ -259,3 +260,30 @@ def test_forecast_beats_repeating_last_year(spark, scale, sf01):
     year_ago = prices.groupBy(F.col("product_category").alias("ProductCategory"), F.add_months(F.trunc("order_date", "MM"), 12).alias("Month")).agg(F.sum("amount").cast("double").alias("naive"))
     errors = past.join(year_ago, ["ProductCategory", "Month"], "left").agg(F.sum(F.abs(F.col("Forecast") - F.col("Actual"))), F.sum(F.abs(F.coalesce("naive", F.lit(0)) - F.col("Actual")))).first()
     assert errors[0] < errors[1]
+
+
+# ---------------------------------------------------------------- changes and the cube
+
+
+def test_changes_apply_in_their_own_order(spark):
+    store = TableStore(spark, fresh())
+    lines = shop.snowflake(spark).order_detail
+    later, columns = shop.day("2022-05-05"), "change_no bigint, order_id bigint, order_date date, quantity_ordered bigint, cancelled boolean"
+    feed = [
+        (4, 1, None, None, False), (2, 1, later, 7, None), (3, 1, None, 9, True), (3, 1, None, 9, True),  # taken out, then put back
+        (5, 3, None, None, True), (1, 3, None, 2, None), (6, 5, None, 3, None), (7, 77, later, 1, None),
+    ]
+    wanted = {r[0]: r for r in shop.TABLES["order_detail"]} | {1: (1, 1, 1, later, 9), 5: (5, 3, 3, shop.day("2020-02-01"), 3)}
+    del wanted[3]
+    changes_table = spark.createDataFrame(feed, columns)
+    assert sorted(rows(apply_order_changes(lines, changes_table, store))) == sorted(wanted.values(), key=lambda r: r[0])
+    assert [r["order_id"] for r in store.read("unknown_changes").collect()] == [77]
+    assert sorted(rows(apply_order_changes(store.read("order_detail"), changes_table, store))) == sorted(wanted.values(), key=lambda r: r[0])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_cube_and_changes_match_sql(spark, scale, sf01):
+    d = sf01.replace("sf0.01", scale)
+    assert_matches_duckdb(reports.sales_cube(load_snowflake(spark, d)), d, reports_sql.SALES_CUBE_SQL)
+    changed = apply_order_changes(read_table(spark, d, "order_detail"), read_table(spark, d, "order_changes"), TableStore(spark, fresh()))
+    assert_matches_duckdb(changed, d, APPLY_ORDER_CHANGES_SQL)
