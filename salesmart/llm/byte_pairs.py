@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.words import text_of
+from salesmart.llm.words import text_of, unused
 
 #: How byte-level tokenizers cut a text into words before merging.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -187,21 +187,26 @@ def _byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", name: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each text as binary: little-endian 32-bit numbers.
 
     ``tokenizer`` is the path of a tokenizer file that every executor has. Null and
     empty texts have no ids. Rows stay as they are, repeated ones too; a column that
-    is already called ``name`` is replaced.
+    is already called ``name`` is replaced. To check the round trip, name a column in
+    ``decoded``: it gets the text that the ids stand for, in the same pass.
     """
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pairs = _byte_pairs(tokenizer)
         for texts in batches:
-            yield pd.Series([ids for some in _in_slices(texts.tolist()) for ids in pairs.encode(some)], dtype=object)
+            ids = [one for some in _in_slices(texts.tolist()) for one in pairs.encode(some)]
+            yield pd.DataFrame({"ids": ids, "decoded": [pairs.decode(one) for one in ids] if decoded else None}, dtype=object)
 
-    return docs.withColumn(name, encode(text_of(text)))
+    kept = [c for c in docs.columns if c.lower() not in {name.lower(), (decoded or name).lower()}]
+    both = unused(docs.columns, "encoded")
+    found = docs.withColumn(both, encode(text_of(text)))
+    return found.select(*kept, F.col(f"{both}.ids").alias(name), *([F.col(f"{both}.decoded").alias(decoded)] if decoded else []))
 
 
 def decode_texts(docs: DataFrame, tokenizer: str, ids: str = "ids", name: str = "text") -> DataFrame:

@@ -107,8 +107,7 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = byte_pairs.encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), path)
-    decoded = byte_pairs.decode_texts(encoded, path, name="decoded")
+    decoded = byte_pairs.encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), path, decoded="decoded")
     return decoded.select("doc_id", F.expr("CAST(length(ids) DIV 4 AS bigint)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -35,6 +35,8 @@ def test_ids_and_texts_are_those_of_the_library(spark):
         ids = plain.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(bytes(rows[i]["ids"]), "<u4").tolist() == ids
         assert rows[i]["decoded"] == plain.decode(ids, skip_special_tokens=False) == (text or "")
+    both = byte_pairs.encode_texts(docs, TOKENIZER, decoded="again")
+    assert {r["doc_id"]: (r["ids"], r["again"]) for r in both.collect()} == {i: (r["ids"], r["decoded"]) for i, r in rows.items()}
     assert byte_pairs.encode_texts(docs.limit(0), TOKENIZER).collect() == []
 
 
