@@ -3,15 +3,20 @@
 Documents are cut into pieces of at most one sequence. Pieces are packed largest
 first by vector best-fit: a sequence has room for tokens, for documents and for
 attention cost (the sum of squared piece lengths), and a piece goes where all three
-suffice and the weighted norm of what is left is smallest. Each task packs its own
-documents in blocks, so nothing is shuffled and memory is bounded by a block.
+suffice and the weighted norm of what is left is smallest.
+
+Packing takes two rounds. First each task packs its own documents in blocks, so memory
+is bounded by a block. That leaves a few sequences of each block with room. Only their
+pieces are then shuffled and packed again, together with those of other tasks, so the
+number of sequences hardly depends on how the input was split.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +33,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 #: Tokens that are packed together, about 64 MB of ids.
 BLOCK_TOKENS = 16_000_000
+#: Share of any capacity from which a sequence counts as full.
+FULL = 0.99
 _KNOWN_WORDS = 1_000_000
 #: Words in lower case that every normalisation leaves as they are, perhaps with one stop or comma behind.
 _PLAIN = re.compile("([a-zà-öø-ÿ]+)([.,]?)")
@@ -116,48 +123,67 @@ def pack_documents(
     Every document ends with the end-of-text id; a null or empty text is that id
     alone. ``tokenizer`` is the path of a tokenizer file that every executor has.
     Without other limits, only tokens bound a sequence. Sequence ids are distinct,
-    not dense, and the same after a task is run again.
+    not dense, and the same after a task is run again. Repeated rows are packed
+    as often as they occur; an empty table gives no rows.
     """
     capacity = np.array([sequence_tokens, max_documents or sequence_tokens, max_attention or sequence_tokens**2], float)
     longest = int(min(sequence_tokens, capacity[2] ** 0.5))
     id_type = docs.schema[doc_id].dataType
     schema = T.StructType([
         T.StructField("doc_id", id_type), T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
-        T.StructField("ids", T.BinaryType()), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        T.StructField("ids", T.BinaryType()), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("full", T.BooleanType())])
+
+    def packed(pieces: list[tuple], id_arrow: pa.DataType, first: int) -> Iterator[pa.RecordBatch]:
+        """Rows of a block of pieces (document, number, start, ids), whose sequences are numbered from ``first``."""
+        lengths = np.array([len(p[3]) // 4 for p in pieces], np.int64)
+        bins, offsets = best_fit(lengths, capacity, np.array(weights))
+        used = np.stack([np.bincount(bins, need) for need in (lengths, np.ones_like(lengths), lengths**2)], axis=1) / capacity
+        full = (used.max(axis=1) >= FULL)[bins]
+        for i in range(0, len(pieces), 2000):
+            part, rows = pieces[i : i + 2000], slice(i, i + 2000)
+            names, numbers, starts, ids = zip(*part, strict=True)
+            columns = [
+                pa.array(names, id_arrow), pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths[rows]),
+                pa.array(ids, pa.binary()), pa.array(bins[rows] + first), pa.array(offsets[rows]), pa.array(full[rows])]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    def in_blocks(pieces_of: Callable[[pa.RecordBatch], Iterator[tuple]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = TaskContext.get().partitionId() << 33
+            block, held, id_arrow = [], 0, None
+            for batch in batches:
+                id_arrow = batch.schema.field(0).type
+                for piece in pieces_of(batch):
+                    block.append(piece)
+                    held += len(piece[3]) // 4
+                    if held > block_tokens:
+                        yield from packed(block, id_arrow, first)
+                        first += len(block)
+                        block, held = [], 0
+            if block:
+                yield from packed(block, id_arrow, first)
+
+        return pack
+
+    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         words = _tokens(tokenizer)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
-        first = TaskContext.get().partitionId() << 33
-        names, pieces, held = [], [], 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            nonlocal first
-            lengths = np.array([len(p[2]) // 4 for p in pieces], np.int64)
-            bins, offsets = best_fit(lengths, capacity, np.array(weights))
-            for i in range(0, len(pieces), 2000):
-                part = pieces[i : i + 2000]
-                columns = [
-                    pa.array(names[i : i + 2000], id_arrow), pa.array([p[0] for p in part], pa.int32()), pa.array([p[1] for p in part], pa.int64()),
-                    pa.array(lengths[i : i + 2000]), pa.array([p[2] for p in part], pa.binary()), pa.array(bins[i : i + 2000] + first), pa.array(offsets[i : i + 2000])]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-            first += int(bins.max(initial=-1)) + 1
-
-        id_arrow = None
-        for batch in batches:
-            id_arrow = batch.schema.field(0).type
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
-                for name, ids in zip(part.column(0).to_pylist(), words.encode(part.column(1).to_pylist()), strict=True):
-                    ids += end
-                    for k, at in enumerate(range(0, len(ids) // 4, longest)):
-                        names.append(name)
-                        pieces.append((k, at, ids[4 * at : 4 * (at + longest)]))
-                    held += len(ids) // 4
-                if held > block_tokens:
-                    yield from flush()
-                    names, pieces, held = [], [], 0
-        if pieces:
-            yield from flush()
-
-    return docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text")).mapInArrow(pack, schema)
+        for i in range(0, batch.num_rows, 500):
+            part = batch.slice(i, 500)
+            for name, ids in zip(part.column(0).to_pylist(), words.encode(part.column(1).to_pylist()), strict=True):
+                ids += end
+                for k, at in enumerate(range(0, len(ids) // 4, longest)):
+                    yield name, k, at, ids[4 * at : 4 * (at + longest)]
+
+    def reread(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*(batch.column(c).to_pylist() for c in ("doc_id", "piece", "start", "ids")), strict=True)
+
+    tokenised = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
+    once = tokenised.mapInArrow(in_blocks(cut), schema).checkpoint()  # both rounds read it, and ids are made once
+    roomy = once.where(~F.col("full"))
+    tasks = math.ceil((roomy.agg(F.sum("length")).first()[0] or 0) / block_tokens)
+    # sorted, so that a task that is run again packs alike
+    twice = roomy.repartition(max(1, tasks)).sortWithinPartitions("sequence_id", "offset").mapInArrow(in_blocks(reread), schema)
+    # even numbers for sequences of the first round, odd ones for the second
+    numbered = [df.withColumn("sequence_id", 2 * F.col("sequence_id") + k) for k, df in enumerate((once.where("full"), twice))]
+    return numbered[0].unionByName(numbered[1]).drop("full")
