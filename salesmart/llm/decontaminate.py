@@ -12,9 +12,12 @@ So only items are sketched, and the sketch length depends on the item's size:
 * A document is compared with the size partitions it can hold: it needs at least
   ceil(t * n) shingles itself.
 
-Candidates found through the sketch are verified by exact shingle containment in
-the same pass, so the documents are read once and never shuffled. The sketch is
-broadcast in blocks of a measured size; a larger benchmark takes more blocks.
+Each shingle of a document is looked up once among the items' shingles. A hit in an
+item's sketch makes the two a candidate pair, and the hits of a candidate pair are
+counted, which gives its exact containment. So the work grows with the shared
+shingles, however many items a document holds, and documents are read once and never
+shuffled. The items' shingles are broadcast in blocks of a measured size; a larger
+benchmark takes more blocks.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.words import SHINGLE_WORDS, split_words, text_of, unused, window_hashes
 
 MIN_CONTAINMENT = 0.8
-#: Shingles of benchmark items that one broadcast holds: 8 bytes each, and as much again for the sketch.
+#: Shingles of benchmark items that one broadcast holds, about 100 MB.
 BLOCK_SHINGLES = 2_000_000
 
 
@@ -45,15 +48,16 @@ def with_shingles(df: DataFrame, text_col: str, keep: dict[str, str]) -> DataFra
     return hashed.select(*keep, F.array_distinct(whole).alias("shingles"))
 
 
-def _short_leaks(read: DataFrame, short: DataFrame, width: int) -> DataFrame:
-    """Documents that hold an item of ``width`` words, fewer than a shingle has, as a whole."""
+def _short_leaks(read: DataFrame, short: DataFrame, width: int, small: bool) -> DataFrame:
+    """Documents that hold an item of ``width`` words, fewer than a shingle has, as a whole. ``small`` items fit a broadcast."""
 
     def runs(df: DataFrame, *keep: str) -> DataFrame:
         hashed = df.select(*keep, F.transform(split_words(F.lower("text")), lambda w: F.xxhash64(w)).alias("hashes"))
         return hashed.select(*keep, F.explode(F.array_distinct(window_hashes("hashes", width))).alias("run"))
 
-    found = runs(read, "doc_id", "text_key").join(runs(short.where(F.col("n") == width), "item_id"), "run")
-    return found.select("doc_id", "text_key", "item_id", F.lit(1).alias("needed"), F.lit(1).alias("shared"), F.lit(1.0).alias("containment"))
+    wanted = runs(short.where(F.col("n") == width), "item_id")
+    found = runs(read, "doc_id", "text_key").join(F.broadcast(wanted) if small else wanted, "run")
+    return found.select("doc_id", "text_key", "item_id", F.lit(1.0).alias("containment"))
 
 
 def find_leaks(
@@ -75,7 +79,7 @@ def find_leaks(
     """
     named = items.select(F.col(item_id).alias("item_id"), text_of(item_text).alias("text"))
     short = named.withColumn("n", F.size(split_words(F.col("text")))).where(F.col("n").between(1, SHINGLE_WORDS - 1)).checkpoint()
-    widths = [r["n"] for r in short.select("n").distinct().collect()]  # fewer than a shingle has words
+    widths = {r["n"]: r["count"] for r in short.groupBy("n").count().collect()}  # fewer than a shingle has words
     sized = (
         with_shingles(named.where(F.size(split_words(F.col("text"))) >= SHINGLE_WORDS), "text", {"item_id": "item_id"})
         .checkpoint()
@@ -91,19 +95,22 @@ def find_leaks(
 
     def block(k: int) -> DataFrame:
         part = sized.where(F.pmod("ref", F.lit(blocks)) == k)
-        lowest = F.slice(F.sort_array("shingles"), F.lit(1), F.size("shingles") - F.col("needed") + 1)
-        sketch = part.select(F.explode(lowest).alias("hash"), F.col("ref").alias("found"), F.col("needed").alias("least"))
+        items_of = part.select("ref", "item_id", "needed", F.size("shingles").alias("n"))
+        entries = part.select("ref", "needed", F.size("shingles").alias("n"), F.posexplode(F.sort_array("shingles")).alias("place", "hash"))
+        known = entries.select("hash", "ref", F.col("needed").alias("least"), (F.col("place") <= F.col("n") - F.col("needed")).alias("sketched"))
         # explode_outer: for explode, Spark adds a size filter and computes all shingles once more to test it
-        hits = shingled.select("doc_id", "text_key", "shingles", F.explode_outer("shingles").alias("hash")).join(F.broadcast(sketch), "hash")
-        able = hits.where(F.size("shingles") >= F.col("least")).select("doc_id", "text_key", "found", F.col("shingles").alias("has"))
-        shared = F.size(F.array_intersect("shingles", "has"))
+        looked_up = shingled.select("doc_id", "text_key", F.size("shingles").alias("has"), F.explode_outer("shingles").alias("hash"))
+        hits = looked_up.join(F.broadcast(known), "hash").where(F.col("has") >= F.col("least"))
+        # distinct, because a repeated row brings the same shingles again
+        counted = hits.groupBy("doc_id", "text_key", "ref").agg(F.count_distinct("hash").alias("shared"), F.max("sketched").alias("candidate"))
         return (
-            able.join(F.broadcast(part), F.col("found") == F.col("ref"))
-            .select("doc_id", "text_key", "item_id", "needed", shared.alias("shared"), (shared / F.size("shingles")).alias("containment"))
+            counted.where("candidate")
+            .join(F.broadcast(items_of), "ref")
             .where(F.col("shared") >= F.col("needed"))
+            .select("doc_id", "text_key", "item_id", (F.col("shared") / F.col("n")).alias("containment"))
         )
 
-    pairs = reduce(DataFrame.unionByName, [block(k) for k in range(blocks)] + [_short_leaks(read, short, n) for n in widths])
+    pairs = reduce(DataFrame.unionByName, [block(k) for k in range(blocks)] + [_short_leaks(read, short, n, count <= block_shingles) for n, count in widths.items()])
     return pairs.groupBy("doc_id", "item_id", "text_key").agg(F.max("containment").alias("containment")).select("doc_id", "item_id", "containment", "text_key")
 
 
