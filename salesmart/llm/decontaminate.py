@@ -100,7 +100,8 @@ def find_leaks(
         known = entries.select("hash", "ref", F.col("needed").alias("least"), (F.col("place") <= F.col("n") - F.col("needed")).alias("sketched"))
         # explode_outer: for explode, Spark adds a size filter and computes all shingles once more to test it
         looked_up = shingled.select("doc_id", "text_key", F.size("shingles").alias("has"), F.explode_outer("shingles").alias("hash"))
-        hits = looked_up.join(F.broadcast(known), "hash").where(F.col("has") >= F.col("least"))
+        # coalesce: for a plain comparison, Spark adds a null filter and computes all shingles once more to test it
+        hits = looked_up.join(F.broadcast(known), "hash").where(F.coalesce("has", F.lit(0)) >= F.col("least"))
         # distinct, because a repeated row brings the same shingles again
         counted = hits.groupBy("doc_id", "text_key", "ref").agg(F.count_distinct("hash").alias("shared"), F.max("sketched").alias("candidate"))
         return (
