@@ -10,6 +10,7 @@ Jobs that write put their output under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.ids import assign_dense_ids as _dense_ids
 from salesmart.operators.lists import spread, zip_explode as _zip_explode
-from salesmart.plans import adhoc, approx, changes, delivery, export, flat_reports, flatten, forecast, jobs, normalize, quality, reports
+from salesmart.plans import adhoc, approx, baskets, changes, delivery, export, flat_reports, flatten, forecast, jobs, normalize, privacy, quality, reports
 from salesmart.session import checkpoint_root, ensure_checkpointing
 from salesmart.sources.csv_files import sink_flat_csv as _sink_flat_csv
 from salesmart.sources.store import TableStore
@@ -151,6 +152,15 @@ def forecast_category_sales(spark, data_dir):
     return forecast.forecast_category_sales(_snowflake(spark, data_dir))
 
 
+def products_bought_together(spark, data_dir):
+    return baskets.products_bought_together(read_table(spark, data_dir, "web_orders"))
+
+
+def recommend_products(spark, data_dir):
+    """Ten products for each web customer, from the orders before July 2024; later orders can judge them."""
+    return baskets.recommend_products(read_table(spark, data_dir, "web_orders"), dt.date(2024, 7, 1))
+
+
 def customer_lifetime_summary(spark, data_dir):
     return reports.customer_lifetime_summary(_snowflake(spark, data_dir))
 
@@ -360,6 +370,13 @@ def apply_order_changes(spark, data_dir):
     return changes.apply_order_changes(read_table(spark, data_dir, "order_detail"), read_table(spark, data_dir, "order_changes"), store)
 
 
+def anonymise_inactive_customers(spark, data_dir):
+    """Forget the names and addresses of everyone who has not ordered since October 2024."""
+    tables = [read_table(spark, data_dir, name) for name in ("customer_dim", "order_detail", "web_orders", "flat_orders", "packed_records")]
+    store = TableStore(spark, output_dir(spark, "anonymise_inactive_customers", data_dir))
+    return privacy.anonymise(privacy.people_of(*tables, dt.date(2024, 10, 1)), store)
+
+
 def add_delivery_to_snowflake(spark, data_dir):
     """Take the stored tables in where they lie, then add the packed records as a delivery."""
     ensure_checkpointing(spark)

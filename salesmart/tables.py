@@ -115,6 +115,7 @@ TABLE_SCHEMAS = {
         ("order_id", _ID), ("customer_id", _ID), ("product_id", _ID), ("order_date", T.DateType()),
         ("quantity_ordered", T.LongType()),
     ),
+    "web_orders": _schema(("order_no", _ID), ("customer_id", _ID), ("product_id", _ID), ("order_date", T.DateType())),
     "flat_orders": FLAT_SCHEMA,
     "packed_records": _schema(("record_no", _ID), *[(c, _TEXT) for c in PACKED_COLUMN_OF_FIELD.values()]),
     "export_lines": EXPORT_LINES_SCHEMA,
