@@ -8,6 +8,8 @@ same checkpoint resumes where it stopped, with no input counted twice.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,18 +42,29 @@ _STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already chose a provider other than the default.
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside use the RocksDB state store, unless the session chose a provider other than the default.
 
     The default provider holds every state row in executor memory; RocksDB
     keeps it on local disk and snapshots it to the checkpoint, so a state that
     grows with the input (every reply id ever seen) does not exhaust memory. A
     query restarted from an existing checkpoint keeps the provider it began
-    with, since Spark records it in the checkpoint.
+    with, since Spark records it in the checkpoint. A query copies the session's
+    settings when it starts, so the session gets its own back afterwards.
     """
     current = spark.conf.get(_STATE_PROVIDER_CONF, None)
-    if current is None or current.endswith(".HDFSBackedStateStoreProvider"):
-        spark.conf.set(_STATE_PROVIDER_CONF, _DISK_STATE_PROVIDER)
+    if current is not None and not current.endswith(".HDFSBackedStateStoreProvider"):
+        yield
+        return
+    spark.conf.set(_STATE_PROVIDER_CONF, _DISK_STATE_PROVIDER)
+    try:
+        yield
+    finally:
+        if current is None:
+            spark.conf.unset(_STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(_STATE_PROVIDER_CONF, current)
 
 
 def start_trigger(writer, available_now: bool, interval: str | None):
@@ -229,13 +242,13 @@ def start_clean_model_replies(
     Redeliveries are dropped by reply_id in the streaming state; there is no
     watermark, so a late row is never dropped. The state therefore keeps every
     id seen, and is kept in a RocksDB state store on disk (see
-    ``keep_state_on_disk``). The Parquet file sink commits each batch once.
+    ``state_on_disk``). The Parquet file sink commits each batch once.
     """
-    keep_state_on_disk(replies.sparkSession)
     cleaned = replies.dropDuplicates(["reply_id"]).select(
         "reply_id", "asked_at", "question", clean_model_sql("reply").alias("sql")
     )
     writer = cleaned.writeStream.outputMode("append").format("parquet").option("path", sink).option(
         "checkpointLocation", checkpoint
     )
-    return start_trigger(writer, available_now, interval).start()
+    with state_on_disk(replies.sparkSession):
+        return start_trigger(writer, available_now, interval).start()

@@ -262,6 +262,9 @@ def test_reply_stream_dedups_and_resumes(spark, sf01):
     streams.start_clean_model_replies(stream, sink, ckpt).awaitTermination()
     replies.write.parquet(os.path.join(replies_dir, "b"))
     streams.start_clean_model_replies(stream, sink, ckpt).awaitTermination()
+    with open(os.path.join(ckpt, "offsets", "0")) as first:
+        assert "RocksDBStateStoreProvider" in first.read()  # the query's own setting
+    assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")
     got = spark.read.parquet(sink)
     assert got.count() == replies.select("reply_id").distinct().count()
     want = adhoc.clean_generated_sql(replies)
