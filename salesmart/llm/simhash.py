@@ -82,12 +82,13 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, shared: int =
     keyed = prints.select("fingerprint", F.posexplode(masks).alias("choice", "mask")).select("fingerprint", "choice", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
     sizes = keyed.groupBy("choice", "key").agg(F.count("*").alias("n")).where("n > 1")
     full = sizes.where(F.col("n") > crowded).select("choice", "key").checkpoint()
+    # Fingerprints look small enough to broadcast, but each has become a row per choice of blocks.
     left, right = keyed.alias("l"), keyed.alias("r")
     near = F.expr(f"l.choice = r.choice AND l.key = r.key AND l.fingerprint < r.fingerprint AND bit_count(l.fingerprint ^ r.fingerprint) <= {max_bits}")
     if full.isEmpty():
-        return left.join(right, near).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b")).distinct()
+        return left.join(right.hint("merge"), near).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b")).distinct()
     sparse = keyed.join(full, ["choice", "key"], "left_anti")
-    pairs = sparse.alias("l").join(sparse.alias("r"), near).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
+    pairs = sparse.alias("l").join(sparse.alias("r").hint("merge"), near).select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b"))
     # an odd distance leaves one bit more on one side, so both sides reach up to the larger half and the pair is tested
     half = (max_bits + 1) // 2
     flips = [_signed(sum(1 << b for b in bits)) for k in range(half + 1) for bits in combinations(range(64), k)]
@@ -111,9 +112,9 @@ def group_near_duplicates(
     prints = with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", width).select("doc_id", "fingerprint").checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     roots = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits, shared, crowded))
-    placed = distinct.join(roots, F.col("node") == F.col("fingerprint"), "left").select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root"))
-    named = placed.join(placed.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    placed = distinct.join(roots.hint("merge"), F.col("node") == F.col("fingerprint"), "left").select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root"))
+    named = placed.join(placed.groupBy("root").agg(F.min("least_id").alias("component_id")).hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
