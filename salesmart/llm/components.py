@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the smallest node it knows, until every component is a star around its
     smallest node. That takes a number of steps near the logarithm of the longest
     chain. Only edges move, minima are combined before the shuffle, and each step is
-    checkpointed, so lost executors cost one step at most.
+    checkpointed, so lost executors cost one step at most. Joins are by merging, as
+    minima grow with the graph and would pass through the driver if broadcast.
     """
     now = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
     before = None
@@ -25,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = mark
         both = now.unionAll(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         lower = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lower, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = large.join(lower.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         now = small.unionAll(lower.select("a", F.col("m").alias("b"))).where("a <> b").distinct().checkpoint()
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
