@@ -471,8 +471,9 @@ def sales_cube(sf: Snowflake) -> DataFrame:
 
     A place is a country, a region or everywhere; a period a month, a quarter, a year or
     all time; columns that a row adds up over are null. Lines are summed per customer,
-    category and month first. Grouping those sums by customer once more makes the
-    distinct customers of each combination a plain count.
+    category and month first. Each of those sums notes for which combinations it is the
+    customer's first one, so that distinct customers add up like lines do. Subtotals are
+    then made from the few cells of countries, categories and months.
     """
     month = F.trunc("order_date", "MM").alias("month")
     products = sf.product_dim.select("product_id", "product_category_id").join(
@@ -481,14 +482,23 @@ def sales_cube(sf: Snowflake) -> DataFrame:
     lines = priced_lines(sf, "customer_id", "order_date").join(products.drop("product_category_id"), "product_id")
     sums = lines.groupBy("customer_id", "ProductCategory", month).agg(F.count(F.lit(1)).alias("Lines"), F.sum("amount").alias("S"))
     placed = sums.join(customer_places(sf), "customer_id").select(
-        "customer_id", F.col("region").alias("Region"), F.col("country").alias("Country"), "ProductCategory",
-        year_of("month").alias("Year"), F.quarter("month").cast("bigint").alias("Quarter"), month_of("month").alias("Month"), "Lines", "S",
-    )
-    per_customer = sf.order_detail.sparkSession.sql(
-        """SELECT customer_id, Region, Country, ProductCategory, Year, Quarter, Month, sum(Lines) AS Lines, sum(S) AS S FROM {placed}
-           GROUP BY customer_id, ROLLUP(Region, Country), ROLLUP(ProductCategory), ROLLUP(Year, Quarter, Month)""",
-        placed=placed,
-    )
-    return per_customer.groupBy("Region", "Country", "ProductCategory", "Year", "Quarter", "Month").agg(
-        F.sum("Lines").alias("Lines"), F.count(F.lit(1)).alias("Customers"), F.sum("S").cast("double").alias("Total")
+        "customer_id", F.col("region").alias("Region"), F.col("country").alias("Country"), "ProductCategory", "month", "Lines", "S",
+    ).repartition("customer_id")
+    periods = {"Year": year_of("month"), "Quarter": F.quarter("month").cast("bigint"), "Month": month_of("month")}
+    names, counts, combinations = ["Region", "Country", "ProductCategory"], [], []
+    for kept in ([], ["Region"], ["Region", "Country"]):
+        for group in (kept, [*kept, "ProductCategory"]):
+            by_month, starts = Window.partitionBy("customer_id", *group).orderBy("month"), f"starts_{len(counts)}"
+            before = F.lag("month").over(by_month)
+            news = [~F.trunc(before, unit).eqNullSafe(F.trunc("month", unit)) for unit in ("YEAR", "QUARTER", "MM")]
+            # how many of month, quarter, year and all time the customer appears in for the first time
+            placed = placed.withColumn(starts, F.when(F.row_number().over(by_month) == 1, 4).when(news[0], 3).when(news[1], 2).when(news[2], 1).otherwise(0))
+            for n in range(4):
+                shown = [F.when(F.lit(c in group), F.col(c)).alias(c) for c in names] + [F.when(F.lit(i < n), v).alias(c) for i, (c, v) in enumerate(periods.items())]
+                customers = f"customers_{len(counts)}"
+                counts.append(F.count_if(F.col(starts) >= 4 - n).alias(customers))
+                combinations.append(F.struct(*shown, F.col(customers).alias("Customers")))
+    cells = placed.groupBy(*names, "month").agg(F.sum("Lines").alias("Lines"), F.sum("S").alias("S"), *counts)
+    return cells.select("Lines", "S", F.inline(F.array(*combinations))).groupBy(*names, *periods).agg(
+        F.sum("Lines").alias("Lines"), F.sum("Customers").alias("Customers"), F.sum("S").cast("double").alias("Total")
     )

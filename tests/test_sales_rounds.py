@@ -287,3 +287,10 @@ def test_cube_and_changes_match_sql(spark, scale, sf01):
     assert_matches_duckdb(reports.sales_cube(load_snowflake(spark, d)), d, reports_sql.SALES_CUBE_SQL)
     changed = apply_order_changes(read_table(spark, d, "order_detail"), read_table(spark, d, "order_changes"), TableStore(spark, fresh()))
     assert_matches_duckdb(changed, d, APPLY_ORDER_CHANGES_SQL)
+
+
+def test_cube_shuffles_each_sum_once(spark, sf001):
+    cube = reports.sales_cube(load_snowflake(spark, sf001))
+    cube.collect()
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # subtotals are made from cells, not from every customer's sums
