@@ -209,6 +209,7 @@ def test_reports_compared_with_their_own_files(spark):
         saved[name] = (current_csv(spark, f"{root}/{name}"), result.schema)
     same = compare_reports(sf, shop.NAME, saved, store)
     assert {r["report"]: tuple(r)[1:] for r in same.collect()} == {n: (len(w), len(w), 0, 0) for n, w in shop.REPORTS.items()}
+    assert os.path.isdir(f"{store.root}/day_sums")  # the reports share these sums
     later = shop.snowflake(spark, order_detail=[*shop.TABLES["order_detail"], (11, 2, 1, shop.day("2020-02-03"), 2)])
     changed = {r["report"]: tuple(r)[1:] for r in compare_reports(later, shop.NAME, saved, store).collect()}
     assert changed["sales_by_region"] == (2, 2, 1, 1) and changed["max_days_without_order"] == (3, 4, 0, 1)
