@@ -64,6 +64,22 @@ def test_recommendations_by_hand(spark):
     assert baskets.recommend_products(web(spark, []), NEW).collect() == []
 
 
+def test_related_products_are_scored_inside_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK", 60)  # so that there are several blocks, and customers that span steps
+    monkeypatch.setattr(baskets, "STEP", 7)
+    bought = {c: {(c * i * i + i) % 40 for i in range(3 + c % 15)} for c in range(30)}
+    past = spark.createDataFrame([(c, p) for c, ps in bought.items() for p in ps], "customer_id bigint, product_id bigint").checkpoint()
+    scores = defaultdict(int)
+    for product, other, likeness in baskets.related_products(past).select("product_id", "other", "likeness").collect():
+        for c in (c for c, ps in bought.items() if product in ps and other not in ps):
+            scores[c, other] += likeness
+    wanted = {(c, p, scores[c, p]) for c in bought for p in sorted((p for o, p in scores if o == c), key=lambda p: (-scores[c, p], p))[:4]}
+    found = baskets.best_related(past, 4)
+    assert {tuple(r) for r in found.collect()} == wanted
+    # Each list of related products is sent once to a block, not once for each purchase.
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+
+
 def test_recommendations_beat_popular_products(spark, sf01):
     day = dt.date(2024, 7, 1)
     orders = read_table(spark, sf01, "web_orders")
