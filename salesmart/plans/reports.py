@@ -162,13 +162,15 @@ def sales_by_customer(sf: Snowflake) -> DataFrame:
     )
 
 
+def region_sums(sf: Snowflake) -> DataFrame:
+    """region, S: exact total per region through the full snowflake join."""
+    return customer_sums(sf).join(customer_places(sf), "customer_id").groupBy("region").agg(F.sum("S").alias("S"))
+
+
 def sales_by_region(sf: Snowflake) -> DataFrame:
     """Exact total per region through the full snowflake join, rounded to cents, largest first."""
     return (
-        customer_sums(sf)
-        .join(customer_places(sf), "customer_id")
-        .groupBy("region")
-        .agg(F.sum("S").alias("S"))
+        region_sums(sf)
         .orderBy(F.col("S").desc_nulls_last(), "region")
         .select(F.col("region").alias("Region"), rounded("S", 2).alias("Total"))
     )

@@ -8,6 +8,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from salesmart.plans import adhoc, jobs, normalize, reports
@@ -252,6 +253,24 @@ def test_region_and_month_streams_match_batch(spark, sf01):
                      [tuple(r) for r in reports.monthly_sales_rank(sf).collect()])
 
 
+def test_region_stream_keeps_its_sums_in_the_store(spark, sf01):
+    sf = load_snowflake(spark, sf01)
+    root = _fresh("salesmart-stream-")
+    landing, ckpt, store = f"{root}/landing", f"{root}/ckpt", TableStore(spark, f"{root}/store")
+    stream = spark.readStream.schema(sf.order_detail.schema).parquet(f"{landing}/*")
+    for part in (0, 1):
+        sf.order_detail.filter(F.col("order_id") % 2 == part).write.parquet(f"{landing}/{part}")
+        streams.start_sales_by_region(stream, sf, store, ckpt).awaitTermination()
+    for file in ("1", ".1.crc"):  # as after a stop between the results and the progress of a batch
+        os.remove(f"{ckpt}/commits/{file}")
+    streams.start_sales_by_region(stream, sf, store, ckpt).awaitTermination()
+    assert_same_rows([tuple(r) for r in store.read("sales_by_region").collect()], [tuple(r) for r in reports.sales_by_region(sf).collect()])
+    assert not os.path.exists(f"{ckpt}/state")
+    sf.order_detail.limit(1).write.parquet(f"{landing}/2")
+    with pytest.raises(StreamingQueryException, match="new checkpoint"):
+        streams.start_sales_by_region(stream, sf, TableStore(spark, f"{root}/other"), ckpt).awaitTermination()
+
+
 def test_reply_stream_dedups_and_resumes(spark, sf01):
     root = _fresh("salesmart-stream-")
     replies_dir = os.path.join(root, "replies")
