@@ -99,6 +99,7 @@ def test_streamed_reports_start_empty(spark):
     stream = spark.readStream.schema(TABLE_SCHEMAS["order_detail"]).parquet(f"{root}/landing")
     start_nightly_reports(stream, sf, store, f"{root}/checkpoint", shop.NAME).awaitTermination()
     assert {r["rows"] for r in jobs.report_totals(store).collect()} == {0}
+    assert "day_sums" not in store.manifest()  # so the first lines are not added to an empty table
 
 
 # ---------------------------------------------------------------- deliveries
