@@ -28,7 +28,8 @@ from salesmart.llm.words import text_of, unused
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters from here on may belong to another class in the tokenizer's version of Unicode, so it cuts such texts itself.
 _LATER = re.compile("[԰-\U0010ffff]")
-_KNOWN = 200_000
+#: Words and parts that are remembered, about 150 MB of them. With fewer, common words are forgotten and merged again.
+_KNOWN = 800_000
 _NEVER = 1 << 31
 #: Bytes of words that are merged together.
 _CELLS = 1 << 18

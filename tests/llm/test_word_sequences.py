@@ -48,6 +48,17 @@ def test_any_ids_decode_as_in_the_library():
     assert byte_pairs.BytePairs(TOKENIZER).decode(ids.tobytes()) == Tokenizer.from_file(TOKENIZER).decode(ids.tolist(), skip_special_tokens=False)
 
 
+@needs_tokenizer
+def test_many_different_words_are_merged_once(monkeypatch):
+    pairs = byte_pairs.BytePairs(TOKENIZER)
+    texts = [" ".join(f"w{chr(97 + i % 26)}{i:x}" for i in range(k, k + 60_000)) for k in range(0, 240_000, 60_000)]  # made-up words
+    first = pairs.encode(texts)
+    merged = []
+    monkeypatch.setattr(pairs, "_learn_words", merged.extend)
+    assert pairs.encode(texts) == first
+    assert not merged
+
+
 def all_runs(words, min_words, min_repeats):
     found = []
     for period in range(1, len(words) // 2 + 1):
