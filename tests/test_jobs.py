@@ -238,6 +238,20 @@ def test_export_stream_keeps_every_line_of_files_in_parts(spark):
     assert sorted(tuple(r) for r in aside.collect()) == [(1, 3, "short line"), (1, 4, "unreadable price"), (3, 2, "no header")]
 
 
+def test_export_stream_lists_many_files_in_few_tasks(spark):
+    root, few = _fresh("salesmart-stream-"), 4 * spark.sparkContext.defaultParallelism
+    lines = spark.range(2 * few).select(F.col("id").alias("file_id"), F.explode(F.array([F.struct(
+        F.lit(n).cast("bigint").alias("line_no"), F.lit(line).alias("line")) for n, line in enumerate(_EXPORTS[2], start=1)])).alias("l"))
+    lines.select("file_id", "l.*").write.partitionBy("file_id").parquet(f"{root}/landing")
+    query = streams.start_export_to_flat(spark, f"{root}/landing", f"{root}/target", f"{root}/ckpt", files_per_trigger=2 * few)
+    query.awaitTermination()
+    flat, aside = streams.read_export_to_flat(spark, f"{root}/target")
+    assert (flat.count(), aside.count()) == (4 * few, 0)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds]
+    assert 1 < max(stage.numTasks for stage in stages if stage) <= few
+
+
 def test_region_and_month_streams_match_batch(spark, sf01):
     sf = load_snowflake(spark, sf01)
     root = _fresh("salesmart-stream-")
