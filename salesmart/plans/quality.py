@@ -25,16 +25,21 @@ FOREIGN_KEYS = (
 
 
 def _key_and_null_audit(name: str, df: DataFrame) -> DataFrame:
+    """Primary-key and not-null violations of one table.
+
+    Ids are counted apart from the nulls, so that a task keeps nothing but ids. Those of
+    the order lines are dealt out first: hardly any id repeats, so looking for copies
+    before would only fill the memory of the tasks that read the table.
+    """
     pk, others = df.columns[0], df.columns[1:]
-    row = df.agg(
-        (F.count(F.lit(1)) - F.countDistinct(pk)).alias("primary_key"),
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in others],
-    )
-    values = ["primary_key", *[f"not_null:{c}" for c in others]]
-    cast = row.select(*[F.col(f"`{v}`").cast("bigint").alias(v) for v in values])
-    return cast.unpivot([], values, "constraint", "violations").select(
-        F.lit(name).alias("table"), "constraint", "violations"
+    ids = spread(df.select(pk), pk) if name == "order_detail" else df.select(pk)
+    copies = ids.agg((F.count(F.lit(1)) - F.countDistinct(pk)).cast("bigint").alias("violations"))
+    values = [f"not_null:{c}" for c in others]
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(v) for c, v in zip(others, values)])
+    rows = copies.select(F.lit("primary_key").alias("constraint"), "violations").unionByName(
+        nulls.unpivot([], values, "constraint", "violations")
     )
+    return rows.select(F.lit(name).alias("table"), "constraint", "violations")
 
 
 def _foreign_key_audit(child_name: str, child: DataFrame, column: str, parent: DataFrame) -> DataFrame:

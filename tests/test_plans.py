@@ -55,6 +55,13 @@ def test_no_python_and_no_single_task_shuffle_of_lines(snowflake, fn):
         assert "WindowGroupLimit" in below or "HashAggregate" in below or "ObjectHashAggregate" in below, below
 
 
+def test_order_ids_are_dealt_out_before_copies_are_sought(snowflake):
+    plan = plan_of(quality.check_constraints(snowflake))
+    dealt = re.search(r"Exchange hashpartitioning\(order_id#\d+L?, \d+\), REPARTITION_BY_NUM", plan)
+    assert dealt and "FileScan" in plan[dealt.end():dealt.end() + 200].split("HashAggregate")[0]
+    assert not re.search(r"hashpartitioning\(order_id#\d+L?, \d+\), ENSURE_REQUIREMENTS", plan)
+
+
 def test_top_products_limits_before_the_single_partition(snowflake):
     plan = plan_of(reports.top_products_by_revenue(snowflake))
     assert "WindowGroupLimit" in plan
